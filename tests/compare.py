@@ -40,11 +40,19 @@ def _norm(v):
     return v
 
 
+def _raw(x):
+    if x is None or (not isinstance(x, (list, tuple, dict)) and pd.isna(x)):
+        return None
+    return x.item() if hasattr(x, "item") and not isinstance(x, pd.Timestamp) else x
+
+
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, dict)) and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x) if x is not None else (True, "", 0) for x in r))
+        raw = tuple(_raw(x) for x in rec)
+        key = tuple((True, "", 0) if v is None else (False, str(type(v)), v) for v in (_norm(x) for x in raw))
+        out.append((key, raw))
+    return [r for _, r in sorted(out, key=lambda kv: kv[0])]
 
 
 def _close(a, b, tol: float) -> bool:
