@@ -40,6 +40,13 @@ def eligible_connections(conn: DataFrame, label: str = "label") -> DataFrame:
     return with_label_int(current_connections(conn), label).where(F.col("label_int").isNotNull())
 
 
+def latest_first(df: DataFrame, key: str = "conn_id", order: str = "received_at") -> DataFrame:
+    """The earliest delivery per key (exact copies collapse)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(F.col(order).asc())
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
 def complete_rows(df: DataFrame, roles: Roles) -> DataFrame:
     """Rows whose sidecar-continuous features are all present (not null, not NaN)."""
     return df.where(~any_missing(df, roles.continuous))
