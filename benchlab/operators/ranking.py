@@ -56,12 +56,24 @@ def assign_buckets(df: DataFrame, by: Sequence[str], key: str, buckets: int = DE
     return joined.drop("__bounds")
 
 
+def has_large_group(df: DataFrame, by: Sequence[str], min_group: int) -> bool:
+    """Whether any group has more than ``min_group`` rows (one small aggregate job)."""
+    return df.groupBy(*by).count().where(F.col("count") > min_group).limit(1).count() > 0
+
+
 def cumulative_below(df: DataFrame, by: Sequence[str], key: str, sums: Sequence[str],
                      buckets: int = DEFAULT_BUCKETS, min_group: int = 50000) -> DataFrame:
     """For a table with one row per (by, key), add ``<s>_below`` for each column s
     in ``sums``: the sum of s over the group's rows with a strictly smaller key.
+
+    When no group has more than ``min_group`` rows (checked exactly first),
+    a plain window per group is used; otherwise large groups are split into
+    buckets so that no task sorts more than about min_group rows.
     """
     by = list(by)
+    if not has_large_group(df, by, min_group):
+        w = Window.partitionBy(*by).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(s).over(w), F.lit(0)).alias(f"{s}_below") for s in sums])
     b = assign_buckets(df, by, key, buckets, min_group=min_group)
     totals = b.groupBy(*by, "bucket").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
     wb = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

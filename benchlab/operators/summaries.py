@@ -4,8 +4,7 @@ Group statistics are hash aggregates combined map-side. Where a per-row
 result needs its group's statistics (z-scores, whiskers, densities), the
 statistics are aggregated first and joined back on the group key, which
 adaptive execution can split when one group is skewed; no step sorts or
-buffers a whole group in one task except the exact quartiles, whose groups
-are an experiment's seeds.
+buffers a whole group in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlab.operators.ranking import rank_within
+from benchlab.operators.ranking import cumulative_below, has_large_group, rank_within
 
 RUN_METRICS = ["train_accuracy", "test_accuracy", "train_roc_auc", "test_roc_auc", "train_precision",
                "test_precision", "train_recall", "test_recall", "train_f1", "test_f1", "runtime_sec"]
@@ -67,14 +66,48 @@ def overall_mean_z(z: DataFrame, places: int = 4) -> DataFrame:
             .agg(F.round(F.avg("z_score"), places).alias("mean_z")))
 
 
+def exact_quantiles(values: DataFrame, by: Sequence[str], probs: Sequence[float], value: str = "value",
+                    min_group: int = 50000) -> DataFrame:
+    """Quantiles by linear interpolation at 0-based position p (n - 1), per group.
+
+    No group is buffered in memory: each distinct value gets the count of
+    smaller values (``cumulative_below``, bucketed for large groups), and the
+    two order statistics around each position are found by a join of the
+    group's distinct values with its few target positions. Output: by..., n,
+    and one column ``q<i>`` per probability.
+    """
+    by = list(by)
+    if not has_large_group(values, by, min_group):
+        # Every group provably fits in one task: the in-memory exact percentile applies.
+        q = values.groupBy(*by).agg(F.count(value).alias("n"), F.percentile(value, list(probs)).alias("__q"))
+        return q.select(*by, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))])
+    counts = values.groupBy(*by, value).agg(F.count("*").alias("__c"))
+    below = cumulative_below(counts, by, value, ["__c"])
+    sizes = counts.groupBy(*by).agg(F.sum("__c").alias("n"))
+    targets = sizes.select(*by, "n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("h")) for i, p in enumerate(probs)
+    ])).alias("t")).select(*by, "n", "t.i", "t.h")
+    targets = targets.select(*by, "n", "i", "h", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.floor("h").alias("k")),
+        F.struct(F.lit(1).alias("side"), F.least(F.floor("h") + 1, F.col("n") - 1).alias("k")))).alias("s")
+    ).select(*by, "n", "i", "h", "s.side", "s.k")
+    hit = targets.join(below, by, "inner").where(
+        (F.col("__c_below") <= F.col("k")) & (F.col("k") < F.col("__c_below") + F.col("__c")))
+    pivot = hit.groupBy(*by, "n", "i", "h").agg(
+        F.max(F.when(F.col("side") == 0, F.col(value))).alias("lo"),
+        F.max(F.when(F.col("side") == 1, F.col(value))).alias("hi"))
+    q = pivot.select(*by, "n", "i", (F.col("lo") + (F.col("h") - F.floor("h")) * (F.col("hi") - F.col("lo")))
+                     .alias("q"))
+    return q.groupBy(*by, "n").pivot("i", list(range(len(probs)))).agg(F.first("q")).select(
+        *by, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+
+
 def box_stats(values: DataFrame, by: Sequence[str] = ("experiment_id", "model", "metric")) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the furthest values within
     1.5 IQR of the box, and the count of values beyond them."""
     by = list(by)
-    q = values.groupBy(*by).agg(
-        F.count("value").alias("n"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("__q"))
-    q = q.select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+    q = exact_quantiles(values, by, [0.25, 0.5, 0.75]).select(
+        *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     lo = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     j = values.join(q, by, "inner")

@@ -11,7 +11,7 @@ from benchlab.functions.text import clean_label_text, label_int, norm_category
 from benchlab.operators import prepare as prep
 from benchlab.operators import profiles as prof
 from benchlab.operators.current import current_connections, merge_connection_batch, upsert_view
-from benchlab.session import checkpoint_root, scratch_path
+from benchlab.session import materialize, scratch_path
 from benchlab.sources.sidecar import Roles, check_names, collect_roles, dtype_roles, sidecar_roles
 from benchlab.sources.tables import FEATURES, read_table
 
@@ -157,15 +157,14 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_destination_hosts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k destination hosts with the most current connections, with attack share.
 
-    The per-host table is checkpointed once; the share's denominator is its
+    The per-host table is written once to the checkpoint folder; the share's denominator is its
     sum, and the top k come from a per-partition top-k merge.
     """
-    checkpoint_root(spark)
     cur = current_connections(_conn(spark, tables_dir).select("conn_id", "received_at", "dst_host", "label"))
     hosts = cur.groupBy("dst_host").agg(
         F.count("*").alias("n"),
         F.sum(F.when(clean_label_text("label") == "attack", 1).otherwise(0)).cast("bigint").alias("n_attack"))
-    hosts = hosts.checkpoint(eager=True)
+    hosts = materialize(spark, hosts, "host-counts")
     total = hosts.agg(F.sum("n")).first()[0] or 0
     top = hosts.orderBy(F.col("n").desc(), F.col("dst_host").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("dst_host").asc())
@@ -439,3 +438,29 @@ SELECT seed, CASE WHEN a < b THEN 'attack' ELSE 'normal' END AS positive,
        (CASE WHEN a < b THEN b ELSE a END)::BIGINT AS n_negative
 FROM g
 """
+
+ENCODED_WIDTH_BY_SEED_SQL = f"""
+WITH screen AS ({CATEGORY_CARDINALITY_SQL}),
+enc AS (SELECT "column" FROM screen WHERE encode AND "column" <> 'label'),
+tr AS (SELECT e.*, s.seed FROM {_ELIGIBLE} e, (SELECT unnest(range(296, 306))::BIGINT AS seed) s
+       WHERE {_SIDE} = 'train'),
+v AS ({" UNION ALL ".join(f"SELECT seed, '{c}' AS col, {c}::VARCHAR AS value FROM tr" for c in _SYM)}),
+lv AS (SELECT seed, count(DISTINCT (col, value)) AS n_levels FROM v
+       WHERE value IS NOT NULL AND col IN (SELECT "column" FROM enc) GROUP BY seed)
+SELECT seed, n_levels::BIGINT AS n_levels,
+       (n_levels + {len(_CONTINUOUS)} + (SELECT count(*) FROM enc)
+        + ({len(_SYM)} - (SELECT count(*) FROM enc)))::BIGINT AS width
+FROM lv
+"""
+
+SIDECAR_COLUMN_ROLES_SQL = r"""
+WITH t AS (SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS text FROM schema_lines),
+f AS (SELECT (row_number() OVER (ORDER BY line_no) - 1)::INTEGER AS ordinal,
+             regexp_replace(split_part(text, ':', 1), '^\s+|\s+$', '', 'g') AS name,
+             regexp_replace(lower(regexp_replace(substr(text, strpos(text, ':') + 1), '^\s+|\s+$', '', 'g')),
+                            '\.$', '') AS kind
+      FROM t WHERE text <> '')
+SELECT ordinal, name, kind FROM f
+UNION ALL
+SELECT count(*)::INTEGER, 'label', 'symbolic' FROM f
+"""

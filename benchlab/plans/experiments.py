@@ -25,7 +25,7 @@ from benchlab.operators import models as mx
 from benchlab.operators import prepare as prep
 from benchlab.operators.reports import block_lines, report_lines, write_report
 from benchlab.plans.modeling import Prepared, _map_seeds, encode_seed, prepare
-from benchlab.session import checkpoint_root, ensure_absent, scratch_path
+from benchlab.session import ensure_absent, materialize, scratch_path
 from benchlab.sources.sidecar import dtype_roles, SYMBOLIC
 from benchlab.sources.tables import FEATURES, read_table
 
@@ -46,18 +46,28 @@ def metrics_long(scored: DataFrame, keys=RUN_KEYS, score: str = "raw") -> DataFr
 
 
 def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
+    """Encode, fit LR and DT, and evaluate both on both sides for one seed.
+
+    Returns the seed's metric rows, its named LR coefficients and model
+    details; the encoded sides are cached only while the seed runs.
+    """
     run = encode_seed(p, seed, dictionary_rows)
     train = run.train.persist(StorageLevel.MEMORY_AND_DISK)
     test = run.test.persist(StorageLevel.MEMORY_AND_DISK)
-    lr = mx.timed_fit(mx.logistic(), train)
-    dt = mx.timed_fit(mx.tree(), train)
-    scored = None
-    for name, fitted in (("LR", lr), ("DT", dt)):
-        for side, data in (("train", train), ("test", test)):
-            s = mx.score(fitted.model, data, ["conn_id", "label"]).select(
-                F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(name).alias("model"),
-                F.lit(side).alias("split"), "*")
-            scored = s if scored is None else scored.unionByName(s)
+    try:
+        lr = mx.timed_fit(mx.logistic(), train)
+        dt = mx.timed_fit(mx.tree(), train)
+        scored = None
+        for name, fitted in (("LR", lr), ("DT", dt)):
+            for side, data in (("train", train), ("test", test)):
+                s = mx.score(fitted.model, data, ["conn_id", "label"]).select(
+                    F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(name).alias("model"),
+                    F.lit(side).alias("split"), "*")
+                scored = s if scored is None else scored.unionByName(s)
+        metrics = [tuple(r) for r in metrics_long(scored).collect()]
+    finally:
+        train.unpersist()
+        test.unpersist()
     layout = {s: (f, lv) for s, f, lv in run.layout(p.spec)}
     coefs = [(int(seed), slot, "intercept" if slot == -1 else layout[slot][0],
               None if slot == -1 else layout[slot][1], w)
@@ -65,11 +75,11 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
     details = {"seed": int(seed), "lr_seconds": lr.fit_seconds, "dt_seconds": dt.fit_seconds,
                "intercept": float(lr.model.intercept), "tree_depth": int(dt.model.depth),
                "num_nodes": int(dt.model.numNodes), "width": int(lr.model.numFeatures)}
-    return scored, coefs, details, (train, test)
+    return metrics, coefs, details
 
 
 def repeated_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base_seed: int = 296,
-                     n_seeds: int = 10, parallel: int = 4) -> dict:
+                     n_seeds: int = 10, parallel: int = 10) -> dict:
     """Run the main experiment and write its outputs under ``out_dir``.
 
     Returns the paths of the metrics table, coefficients, tree shapes and
@@ -82,28 +92,19 @@ def repeated_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None =
     p = prepare(spark, tables_dir)
     seeds = [base_seed + i for i in range(n_seeds)]
     results = _map_seeds(lambda s: _fit_seed(p, s, "complete"), seeds, parallel)
-    try:
-        scored = None
-        for sc, _, _, _ in results:
-            scored = sc if scored is None else scored.unionByName(sc)
-        runtime = spark.createDataFrame(
-            [(d["seed"], m, "runtime_sec", d[f"{m.lower()}_seconds"]) for _, _, d, _ in results for m in ("LR", "DT")],
-            "seed bigint, model string, metric string, value double")
-        metrics = metrics_long(scored).unionByName(runtime)
-        metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
-        spark.createDataFrame([c for _, cs, _, _ in results for c in cs],
-                              "seed bigint, slot int, feature string, level string, weight double") \
-            .write.mode("errorifexists").parquet(f"{out}/coefficients")
-        spark.createDataFrame([(d["seed"], d["tree_depth"], d["num_nodes"], d["width"]) for _, _, d, _ in results],
-                              "seed bigint, tree_depth int, num_nodes int, width int") \
-            .write.mode("errorifexists").parquet(f"{out}/trees")
-        written = spark.read.parquet(f"{out}/metrics")
-        lines = report_lines(written.withColumn("experiment_id", F.lit(0).cast("bigint")))
-        write_report(lines.select("line_no", "line"), f"{out}/report")
-    finally:
-        for _, _, _, cached in results:
-            for df in cached:
-                df.unpersist()
+    rows = [m for ms, _, _ in results for m in ms]
+    rows += [(d["seed"], m, "runtime_sec", d[f"{m.lower()}_seconds"]) for _, _, d in results for m in ("LR", "DT")]
+    spark.createDataFrame(rows, "seed bigint, model string, metric string, value double") \
+        .write.mode("errorifexists").parquet(f"{out}/metrics")
+    spark.createDataFrame([c for _, cs, _ in results for c in cs],
+                          "seed bigint, slot int, feature string, level string, weight double") \
+        .write.mode("errorifexists").parquet(f"{out}/coefficients")
+    spark.createDataFrame([(d["seed"], d["tree_depth"], d["num_nodes"], d["width"]) for _, _, d in results],
+                          "seed bigint, tree_depth int, num_nodes int, width int") \
+        .write.mode("errorifexists").parquet(f"{out}/trees")
+    written = spark.read.parquet(f"{out}/metrics")
+    lines = report_lines(written.withColumn("experiment_id", F.lit(0).cast("bigint")))
+    write_report(lines.select("line_no", "line"), f"{out}/report")
     return {"metrics": f"{out}/metrics", "coefficients": f"{out}/coefficients", "trees": f"{out}/trees",
             "report": f"{out}/report"}
 
@@ -118,16 +119,12 @@ def single_run(spark: SparkSession, tables_dir: str, seed: int = 296) -> DataFra
     """Fit LR and DT on one seed's split and emit the eleven metrics per model plus
     LR's intercept and the tree's depth and node count, as (model, metric, value)."""
     p = prepare(spark, tables_dir)
-    scored, _, d, cached = _fit_seed(p, seed)
-    try:
-        rows = metrics_long(scored).select("model", "metric", "value").collect()
-    finally:
-        for df in cached:
-            df.unpersist()
+    metrics, _, d = _fit_seed(p, seed)
+    rows = [(model, metric, value) for _, model, metric, value in metrics]
     extra = [("LR", "runtime_sec", d["lr_seconds"]), ("DT", "runtime_sec", d["dt_seconds"]),
              ("LR", "model_intercept", d["intercept"]), ("DT", "tree_depth", float(d["tree_depth"])),
              ("DT", "num_nodes", float(d["num_nodes"]))]
-    return spark.createDataFrame([tuple(r) for r in rows] + extra, "model string, metric string, value double")
+    return spark.createDataFrame(rows + extra, "model string, metric string, value double")
 
 
 # ------------------------------------------------------------------ given-split jobs
@@ -150,9 +147,8 @@ def _given_split_spec(spark: SparkSession, tables_dir: str, train: DataFrame) ->
 
 
 def _encode_given_split(spark: SparkSession, tables_dir: str):
-    checkpoint_root(spark)
-    train_rows = given_split_rows(spark, tables_dir, "connections").checkpoint(eager=True)
-    test_rows = given_split_rows(spark, tables_dir, "eval_connections").checkpoint(eager=True)
+    train_rows = materialize(spark, given_split_rows(spark, tables_dir, "connections"), "given-train")
+    test_rows = materialize(spark, given_split_rows(spark, tables_dir, "eval_connections"), "given-test")
     spec = _given_split_spec(spark, tables_dir, train_rows)
     encoder = fx.encoding_pipeline(spec).fit(train_rows)
     keep = ["conn_id", "label", "features"]

@@ -22,14 +22,15 @@ from benchlab.functions.splits import split_side
 from benchlab.operators import features as fx
 from benchlab.operators import models as mx
 from benchlab.operators import prepare as prep
+from benchlab.plans import capture
 from benchlab.plans.capture import load_roles
-from benchlab.session import checkpoint_root
+from benchlab.session import materialize
 from benchlab.sources.sidecar import Roles
 from benchlab.sources.tables import read_table
 
 SEEDS = prep.DEFAULT_SEEDS
 FIRST_SEED = SEEDS[0]
-PARALLEL_FITS = 4
+PARALLEL_FITS = 10
 
 
 @dataclass
@@ -54,8 +55,7 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     elig = prep.eligible_connections(conn.select("conn_id", "received_at", *roles.features, "label"))
     complete = ~prep.any_missing(elig, roles.continuous)
     rows = elig.select("conn_id", *roles.features, F.col("label_int").alias("label"), complete.alias("complete"))
-    checkpoint_root(spark)
-    return Prepared(roles, spec, rows.checkpoint(eager=True))
+    return Prepared(roles, spec, materialize(spark, rows, "modelling-rows"))
 
 
 @dataclass
@@ -217,3 +217,19 @@ def logistic_training_fit(spark: SparkSession, tables_dir: str, seeds=SEEDS) ->
         return (int(seed), float(s.accuracy), float(s.areaUnderROC))
 
     return spark.createDataFrame(_map_seeds(one, list(seeds)), "seed bigint, train_accuracy double, train_roc_auc double")
+
+
+# ------------------------------------------------------------------ SQL statements
+
+_SYMBOLIC = ["protocol_type", "service", "flag", "land", "logged_in", "is_host_login", "is_guest_login"]
+_TRAIN_296 = f"(SELECT * FROM {capture._ELIGIBLE} e WHERE " + capture._SIDE.replace("s.seed", "296") + " = 'train')"
+
+CATEGORY_DICTIONARIES_SQL = f"""
+WITH v AS ({capture._unpivot(_TRAIN_296)}),
+c AS (SELECT "column", value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT "column", (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1)::INTEGER AS idx, value
+      FROM c)
+SELECT "column", idx, value FROM r
+UNION ALL
+SELECT "column", count(*)::INTEGER, NULL FROM c GROUP BY "column"
+"""

@@ -70,3 +70,15 @@ def ensure_absent(path: str) -> None:
     """Refuse to write into an existing local output folder."""
     if is_local_path(path) and os.path.exists(path.replace("file:", "", 1)):
         raise FileExistsError(f"output path already exists: {path}")
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the written files instead
+    of recomputing the plan) and, unlike an RDD checkpoint of an unpersisted
+    plan, computes the input only once.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -89,3 +89,14 @@ def test_binned_auc_is_close_to_exact(spark):
     approx = ev.binned_roc_auc(df, ["run_id"], bins=100).first()["approx_auc"]
     exact = ev.roc_auc(df, ["run_id"]).first()["roc_auc"]
     assert abs(approx - exact) / exact < 0.005
+
+
+def test_exact_quantiles_distributed_path_matches_in_memory(spark):
+    from benchlab.operators.summaries import exact_quantiles
+    rnd = random.Random(5)
+    rows = [(g, float(rnd.randint(0, 30))) for g in (1, 2) for _ in range(401)] + [(3, 7.0)]
+    df = spark.createDataFrame(rows, "g long, value double")
+    probs = [0.25, 0.5, 0.75]
+    a = {r["g"]: tuple(r[f"q{i}"] for i in range(3)) for r in exact_quantiles(df, ["g"], probs).collect()}
+    b = {r["g"]: tuple(r[f"q{i}"] for i in range(3)) for r in exact_quantiles(df, ["g"], probs, min_group=0).collect()}
+    assert a == b and a[3] == (7.0, 7.0, 7.0)
