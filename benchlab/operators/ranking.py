@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
+# Groups up to this many rows are sorted by one window task; larger ones are bucketed.
+DEFAULT_MIN_GROUP = 5_000_000
 
 
 def _quantile_probs(buckets: int) -> list[float]:
@@ -24,7 +26,7 @@ def _quantile_probs(buckets: int) -> list[float]:
 
 
 def assign_buckets(df: DataFrame, by: Sequence[str], key: str, buckets: int = DEFAULT_BUCKETS,
-                   out: str = "bucket", min_group: int = 50000) -> DataFrame:
+                   out: str = "bucket", min_group: int = DEFAULT_MIN_GROUP) -> DataFrame:
     """Add ``out``: how many of the group's approximate key quantiles are <= key.
 
     Groups with at most ``min_group`` rows stay in bucket 0. Larger groups
@@ -62,7 +64,7 @@ def has_large_group(df: DataFrame, by: Sequence[str], min_group: int) -> bool:
 
 
 def cumulative_below(df: DataFrame, by: Sequence[str], key: str, sums: Sequence[str],
-                     buckets: int = DEFAULT_BUCKETS, min_group: int = 50000) -> DataFrame:
+                     buckets: int = DEFAULT_BUCKETS, min_group: int = DEFAULT_MIN_GROUP) -> DataFrame:
     """For a table with one row per (by, key), add ``<s>_below`` for each column s
     in ``sums``: the sum of s over the group's rows with a strictly smaller key.
 

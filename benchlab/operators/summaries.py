@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlab.operators.ranking import cumulative_below, has_large_group, rank_within
+from benchlab.operators.ranking import DEFAULT_MIN_GROUP, cumulative_below, has_large_group, rank_within
 
 RUN_METRICS = ["train_accuracy", "test_accuracy", "train_roc_auc", "test_roc_auc", "train_precision",
                "test_precision", "train_recall", "test_recall", "train_f1", "test_f1", "runtime_sec"]
@@ -67,7 +67,7 @@ def overall_mean_z(z: DataFrame, places: int = 4) -> DataFrame:
 
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], probs: Sequence[float], value: str = "value",
-                    min_group: int = 50000) -> DataFrame:
+                    min_group: int = DEFAULT_MIN_GROUP) -> DataFrame:
     """Quantiles by linear interpolation at 0-based position p (n - 1), per group.
 
     No group is buffered in memory: each distinct value gets the count of

@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -72,13 +73,28 @@ def ensure_absent(path: str) -> None:
         raise FileExistsError(f"output path already exists: {path}")
 
 
-def materialize(spark: SparkSession, df, name: str):
-    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (Hadoop file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def materialize(spark: SparkSession, df, name: str, target_bytes: int = TARGET_PARTITION_BYTES):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back
+    in partitions of about ``target_bytes``.
 
     This cuts the lineage (a lost executor re-reads the written files instead
     of recomputing the plan) and, unlike an RDD checkpoint of an unpersisted
-    plan, computes the input only once.
+    plan, computes the input only once. Sizing partitions by bytes keeps
+    iterative fits from paying per-task overhead on tiny partitions while
+    large inputs still spread over the whole cluster.
     """
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    wanted = max(1, -(-path_bytes(spark, path) // target_bytes))
+    return out.coalesce(wanted) if wanted < out.rdd.getNumPartitions() else out
