@@ -464,3 +464,20 @@ SELECT ordinal, name, kind FROM f
 UNION ALL
 SELECT count(*)::INTEGER, 'label', 'symbolic' FROM f
 """
+
+_CAPTURE_COLS = "('conn_id', 'ts', 'received_at', 'sensor', 'src_host', 'dst_host')"
+
+POSITIONAL_NAMES_SQL = f"""
+WITH c AS (SELECT column_name, ordinal_position FROM information_schema.columns
+           WHERE table_name = 'connections' AND column_name NOT IN {_CAPTURE_COLS} AND column_name <> 'serror_rate'),
+r AS (SELECT (row_number() OVER (ORDER BY ordinal_position) - 1)::INTEGER AS position, column_name AS source FROM c)
+SELECT position, source, CASE WHEN source = 'label' THEN 'label' ELSE 'c' || position END AS target FROM r
+"""
+
+ROLES_FROM_TYPES_SQL = f"""
+WITH c AS (SELECT column_name, data_type, ordinal_position FROM information_schema.columns
+           WHERE table_name = 'connections' AND column_name NOT IN {_CAPTURE_COLS})
+SELECT (row_number() OVER (ORDER BY ordinal_position) - 1)::INTEGER AS ordinal, column_name AS name,
+       CASE WHEN data_type = 'VARCHAR' THEN 'symbolic' ELSE 'continuous' END AS kind
+FROM c
+"""

@@ -233,3 +233,40 @@ SELECT "column", idx, value FROM r
 UNION ALL
 SELECT "column", count(*)::INTEGER, NULL FROM c GROUP BY "column"
 """
+
+# Encoded vectors of seed 296's complete rows (both sides), slot by slot: the
+# dictionary above, the one-hot screen over the whole capture, and the layout
+# continuous -> 1 slot, encoded -> levels + 1 slots, other categorical -> 1 slot.
+_FEATURE_ORDER = ", ".join(f"('{c}', {i})" for i, c in enumerate(capture.FEATURES))
+ENCODED_SLOTS_SQL = f"""
+WITH dict AS ({CATEGORY_DICTIONARIES_SQL}),
+screen AS ({capture.CATEGORY_CARDINALITY_SQL}),
+feat AS (SELECT * FROM (VALUES {_FEATURE_ORDER}) f(name, pos)),
+kinds AS (SELECT f.name, f.pos,
+                 CASE WHEN f.name NOT IN ({", ".join(f"'{c}'" for c in _SYMBOLIC)}) THEN 'continuous'
+                      WHEN s.encode THEN 'onehot' ELSE 'index' END AS kind,
+                 (SELECT count(*) FROM dict d WHERE d."column" = f.name) AS width_cat
+          FROM feat f LEFT JOIN screen s ON s."column" = f.name),
+widths AS (SELECT *, CASE WHEN kind = 'onehot' THEN width_cat ELSE 1 END AS width FROM kinds),
+offs AS (SELECT *, coalesce(sum(width) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                   AS off FROM widths),
+rows AS (SELECT e.* FROM {capture._ELIGIBLE} e
+         WHERE NOT ({" OR ".join(capture._missing(c) for c in capture._CONTINUOUS)})),
+cont AS ({" UNION ALL ".join(f"SELECT conn_id, '{c}' AS name, {c}::DOUBLE AS value FROM rows"
+                             for c in capture._CONTINUOUS)}),
+cat AS ({capture._unpivot("rows").replace("SELECT '", "SELECT conn_id, '")}),
+catidx AS (SELECT c.conn_id, c."column" AS name,
+                  coalesce(d.idx, (SELECT max(idx) FROM dict d2 WHERE d2."column" = c."column")) AS idx
+           FROM cat c LEFT JOIN dict d ON d."column" = c."column" AND d.value = c.value),
+slots AS (SELECT c.conn_id, (o.off)::INTEGER AS slot, c.value FROM cont c JOIN offs o USING (name)
+          UNION ALL
+          SELECT x.conn_id, (o.off + CASE WHEN o.kind = 'onehot' THEN x.idx ELSE 0 END)::INTEGER,
+                 CASE WHEN o.kind = 'onehot' THEN 1.0 ELSE x.idx::DOUBLE END
+          FROM catidx x JOIN offs o USING (name))
+SELECT conn_id, slot, value FROM slots WHERE value <> 0
+"""
+
+NORMALIZED_SLOTS_SQL = f"""
+WITH s AS ({ENCODED_SLOTS_SQL})
+SELECT conn_id, slot, value / sqrt(sum(value * value) OVER (PARTITION BY conn_id)) AS value FROM s
+"""
