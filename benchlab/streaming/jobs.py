@@ -17,7 +17,7 @@ from benchlab.operators import logs as lg
 from benchlab.operators import prepare as prep
 from benchlab.operators.segmented import carry_forward
 from benchlab.sources.sidecar import Roles
-from benchlab.sources.tables import CONNECTION_SCHEMA, RUN_LOG_SCHEMA
+from benchlab.sources.tables import CONNECTION_SCHEMA
 from benchlab.streaming.sources import END_OF_INPUT_TS, stream_table, with_end_marker, write_end_marker
 
 LATE_AFTER = "2 hours"
