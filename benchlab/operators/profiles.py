@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlab.functions.text import norm_category
@@ -68,7 +68,8 @@ def category_drift(train: DataFrame, evaluation: DataFrame, columns: Sequence[st
     separate pass.
     """
     ev_counts = category_values(evaluation, columns).groupBy("column", "value").agg(F.count("*").alias("n_eval"))
-    ev_counts = ev_counts.withColumn("__total", F.sum("n_eval").over(Window.partitionBy("column")))
+    totals = ev_counts.groupBy("column").agg(F.sum("n_eval").alias("__total"))
+    ev_counts = ev_counts.join(totals, "column")
     seen = category_values(train, columns).distinct()
     cond = (ev_counts["column"] == seen["column"]) & ev_counts["value"].eqNullSafe(seen["value"])
     unseen = ev_counts.join(seen, cond, "left_anti")
