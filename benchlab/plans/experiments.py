@@ -55,8 +55,7 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
     train = run.train.persist(StorageLevel.MEMORY_AND_DISK)
     test = run.test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = mx.timed_fit(mx.logistic(), train)
-        dt = mx.timed_fit(mx.tree(), train)
+        lr, dt = _map_seeds(lambda est: mx.timed_fit(est, train), [mx.logistic(), mx.tree()], 2)
         scored = None
         for name, fitted in (("LR", lr), ("DT", dt)):
             for side, data in (("train", train), ("test", test)):

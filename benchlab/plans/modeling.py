@@ -50,12 +50,16 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     conn = read_table(spark, tables_dir, "connections")
     roles = load_roles(spark, tables_dir, check_against=conn)
     screen = prep.cardinality_screen(conn, list(roles.symbolic) + [roles.label])
-    encoded = tuple(c for c in roles.symbolic if c in set(prep.encoded_columns(screen)))
-    spec = fx.EncodingSpec(roles.features, roles.symbolic, encoded)
     elig = prep.eligible_connections(conn.select("conn_id", "received_at", *roles.features, "label"))
     complete = ~prep.any_missing(elig, roles.continuous)
     rows = elig.select("conn_id", *roles.features, F.col("label_int").alias("label"), complete.alias("complete"))
-    return Prepared(roles, spec, materialize(spark, rows, "modelling-rows"))
+    # The one-hot screen and the modelling table are independent scans; run them together.
+    encoded_names, base = _map_seeds(
+        lambda task: task(), [lambda: set(prep.encoded_columns(screen)),
+                              lambda: materialize(spark, rows, "modelling-rows")], 2)
+    encoded = tuple(c for c in roles.symbolic if c in encoded_names)
+    spec = fx.EncodingSpec(roles.features, roles.symbolic, encoded)
+    return Prepared(roles, spec, base)
 
 
 @dataclass
