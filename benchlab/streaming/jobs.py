@@ -170,29 +170,50 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, roles: Roles,
 
 # ------------------------------------------------------------------ report ingestion
 
-def run_log_ingestion(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> str:
+def _entering_state(spark: SparkSession, state: str, snapshots: str, batch_id: int) -> DataFrame | None:
+    """Latest heading state per report as of the batches before ``batch_id``:
+    the newest snapshot taken before it plus the per-batch rows after that."""
+    parts = []
+    base = -1
+    if _exists(spark, snapshots):
+        snaps = spark.read.parquet(snapshots).where(F.col("batch_id") < batch_id)
+        newest = snaps.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            base = newest
+            parts.append(snaps.where(F.col("batch_id") == newest).select("log_id", "hdr", "batch_id"))
+    if _exists(spark, state):
+        parts.append(spark.read.parquet(state).where((F.col("batch_id") > base) & (F.col("batch_id") < batch_id))
+                     .select("log_id", "hdr", "batch_id"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("log_id").agg(F.max_by("hdr", "batch_id").alias("enter"))
+
+
+def run_log_ingestion(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None,
+                      compact_every: int = 20) -> str:
     """Parse arriving report lines into metric rows, carrying seed and model
     across batches of the same report.
 
     After each batch the last heading state of every report it touched is
-    appended to ``state`` (one row per report and batch); the next batch
-    starts each report from its latest state. Metric rows are appended per
-    batch_id with overwrite, so a replayed batch does not duplicate rows.
-    Lines of one report are expected to arrive in line order.
+    written to ``state`` under its batch_id; the next batch starts each report
+    from its latest state. Every ``compact_every`` batches the latest state
+    per report is written as a snapshot, so a batch reads one snapshot and at
+    most ``compact_every`` batches of state rows. Metric rows, state rows and
+    snapshots are written per batch_id with overwrite, so a replayed batch does
+    not duplicate anything. Lines of one report are expected to arrive in
+    line order.
     """
-    out, state = f"{work_dir}/metrics", f"{work_dir}/state"
+    out, state, snapshots = f"{work_dir}/metrics", f"{work_dir}/state", f"{work_dir}/state_snapshots"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = lg.trimmed(batch)
         carried = carry_forward(lines, ["log_id"], "line_no", lg.seed_heading_state(), out="hdr")
-        if _exists(spark, state):
-            prior = (spark.read.parquet(state).where(F.col("batch_id") < batch_id)
-                     .groupBy("log_id").agg(F.max_by("hdr", "batch_id").alias("enter")))
+        prior = _entering_state(spark, state, snapshots, batch_id)
+        if prior is not None:
             touched = lines.select("log_id").distinct()
             carried = carried.join(prior.join(touched, "log_id", "left_semi"), "log_id", "left") \
                 .withColumn("hdr", F.coalesce("hdr", "enter")).drop("enter")
-        else:
-            carried = carried.withColumn("hdr", F.col("hdr"))
         carried = carried.persist()
         try:
             key = F.regexp_extract("text", lg.RUN_KEY_PATTERN, 1)
@@ -210,6 +231,12 @@ def run_log_ingestion(spark: SparkSession, source: str, work_dir: str, max_files
                 .parquet(state)
         finally:
             carried.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snap = _entering_state(spark, state, snapshots, batch_id + 1)
+            if snap is not None:
+                (snap.select("log_id", F.col("enter").alias("hdr"), F.lit(batch_id).alias("batch_id"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+                 .parquet(snapshots))
 
     q = (stream_table(spark, source, "run_log_lines", max_files).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())

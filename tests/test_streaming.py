@@ -28,12 +28,13 @@ def test_log_ingestion_survives_restart(spark, small):
     src = tempfile.mkdtemp(prefix="logsrc-")
     work = tempfile.mkdtemp(prefix="logwork-")
     lines = read_table(spark, small, "run_log_lines")
-    _split_into_files(lines, src, 3, ["log_id", "line_no"])
-    # First run sees only the first two files, the restart sees all three.
-    jobs.run_log_ingestion(spark, f"{src}/part0[12]/*.parquet", work, max_files=1)
-    out = jobs.run_log_ingestion(spark, f"{src}/part0[12]/*.parquet", work, max_files=1)
+    _split_into_files(lines, src, 5, ["log_id", "line_no"])
+    # First run sees only the first two files, the restart sees all five;
+    # compacting every two batches exercises the state snapshots.
+    jobs.run_log_ingestion(spark, f"{src}/part0[12]/*.parquet", work, max_files=1, compact_every=2)
+    out = jobs.run_log_ingestion(spark, f"{src}/part0[12]/*.parquet", work, max_files=1, compact_every=2)
     first = spark.read.parquet(out).count()
-    out = jobs.run_log_ingestion(spark, f"{src}/part*/*.parquet", work, max_files=1)
+    out = jobs.run_log_ingestion(spark, f"{src}/part*/*.parquet", work, max_files=1, compact_every=2)
     got = sorted(_key(r) for r in spark.read.parquet(out).drop("batch_id").collect())
     want = sorted(_key(r) for r in lg.metric_rows(lines).collect())
     assert first < len(want)
