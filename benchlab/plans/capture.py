@@ -195,6 +195,27 @@ def test_errors_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("n_errors") / F.col("n")).alias("error_rate"))
 
 
+def redelivery_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How re-deliveries change a record's label, which the latest-wins rule adopts.
+
+    For every conn_id delivered at more than one received_at: the cleaned label
+    of its first and of its latest delivery ('attack', 'normal' or 'invalid'),
+    counted per pair. One keyed aggregate; copies collapse map-side.
+    """
+    conn = _conn(spark, tables_dir).select("conn_id", "received_at", "label")
+    per = conn.groupBy("conn_id").agg(
+        F.min_by("label", "received_at").alias("first"), F.max_by("label", "received_at").alias("latest"),
+        F.count_distinct("received_at").alias("versions"))
+
+    def cls(c: str):
+        t = clean_label_text(c)
+        return F.when(t.isin("attack", "normal"), t).otherwise(F.lit("invalid"))
+
+    return (per.where(F.col("versions") > 1)
+            .groupBy(cls("first").alias("first_label"), cls("latest").alias("latest_label"))
+            .agg(F.count("*").alias("n")))
+
+
 def _eligible_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prep.eligible_connections(_conn(spark, tables_dir).select("conn_id", "received_at", "label"))
 
@@ -481,3 +502,22 @@ SELECT (row_number() OVER (ORDER BY ordinal_position) - 1)::INTEGER AS ordinal,
        CASE WHEN data_type = 'VARCHAR' THEN 'symbolic' ELSE 'continuous' END AS kind
 FROM c
 """
+
+_CLS = "CASE WHEN x IN ('attack', 'normal') THEN x ELSE 'invalid' END"
+
+REDELIVERY_LABEL_CHANGES_SQL = f"""
+WITH o AS (SELECT conn_id, label,
+                  row_number() OVER (PARTITION BY conn_id ORDER BY received_at) AS r_first,
+                  row_number() OVER (PARTITION BY conn_id ORDER BY received_at DESC) AS r_last,
+                  count(DISTINCT received_at) OVER (PARTITION BY conn_id) AS versions
+           FROM connections),
+p AS (SELECT conn_id, max(label) FILTER (WHERE r_first = 1) AS first, max(label) FILTER (WHERE r_last = 1) AS latest,
+             max(versions) AS versions, bool_or(r_first = 1 AND label IS NULL) AS first_null,
+             bool_or(r_last = 1 AND label IS NULL) AS latest_null
+      FROM o GROUP BY conn_id),
+c AS (SELECT CASE WHEN first_null THEN NULL ELSE {_CLEAN.replace('label', 'first')} END AS f,
+             CASE WHEN latest_null THEN NULL ELSE {_CLEAN.replace('label', 'latest')} END AS l
+      FROM p WHERE versions > 1)
+SELECT {_CLS.replace('x', 'f')} AS first_label, {_CLS.replace('x', 'l')} AS latest_label, count(*)::BIGINT AS n
+FROM c GROUP BY ALL
+"""

@@ -146,8 +146,10 @@ def _given_split_spec(spark: SparkSession, tables_dir: str, train: DataFrame) ->
 
 
 def _encode_given_split(spark: SparkSession, tables_dir: str):
-    train_rows = materialize(spark, given_split_rows(spark, tables_dir, "connections"), "given-train")
-    test_rows = materialize(spark, given_split_rows(spark, tables_dir, "eval_connections"), "given-test")
+    # The two captures are prepared independently, so both jobs run at once.
+    train_rows, test_rows = _map_seeds(
+        lambda name: materialize(spark, given_split_rows(spark, tables_dir, name), f"given-{name}"),
+        ["connections", "eval_connections"], 2)
     spec = _given_split_spec(spark, tables_dir, train_rows)
     encoder = fx.encoding_pipeline(spec).fit(train_rows)
     keep = ["conn_id", "label", "features"]
