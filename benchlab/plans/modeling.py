@@ -46,9 +46,15 @@ class Prepared:
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     """Roles from the sidecar (checked against the table), the one-hot screen over
-    the whole capture, and the checkpointed modelling rows."""
+    the whole capture, and the materialised modelling rows."""
     conn = read_table(spark, tables_dir, "connections")
     roles = load_roles(spark, tables_dir, check_against=conn)
+    return prepare_capture(spark, conn, roles)
+
+
+def prepare_capture(spark: SparkSession, conn: DataFrame, roles: Roles) -> Prepared:
+    """The same preparation for any capture DataFrame with conn_id, received_at,
+    the sidecar's features and label (for example one read from CSV)."""
     screen = prep.cardinality_screen(conn, list(roles.symbolic) + [roles.label])
     elig = prep.eligible_connections(conn.select("conn_id", "received_at", *roles.features, "label"))
     complete = ~prep.any_missing(elig, roles.continuous)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from benchlab.sources.sidecar import Roles
+from benchlab.sources.sidecar import Roles, check_names, collect_roles, sidecar_roles
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
@@ -66,3 +66,23 @@ def run_log_scan(spark: SparkSession, path: str) -> DataFrame:
     """Run reports as (log_id, path, line_no, line) rows; log_id is a hash of the path."""
     lines = text_lines(spark, path)
     return lines.select(F.xxhash64("path").alias("log_id"), "path", "line_no", "line")
+
+
+def capture_from_csv(spark: SparkSession, csv_path: str, sidecar_path: str, sep: str = ",", trim: bool = False,
+                     null_value: str | None = None, schema: T.StructType | None = None) -> tuple[DataFrame, Roles]:
+    """A headerless CSV capture and its sidecar file, shaped like the keyed
+    ``connections`` table so the modelling jobs can run on it.
+
+    The last CSV column is the label; the others take the sidecar's names (the
+    counts must agree). Rows have no key of their own, so ``conn_id`` is
+    Spark's increasing row id: like a seeded random split, it is repeatable
+    for the same input files and split settings, and the modelling jobs
+    materialise it once. ``received_at`` is null (one delivery per row).
+    """
+    roles = collect_roles(sidecar_roles(sidecar_lines(spark, sidecar_path)))
+    raw = csv_scan(spark, csv_path, schema=schema, sep=sep, trim=trim, null_value=null_value)
+    named = name_columns(designate_label(raw), roles)
+    check_names(roles, named)
+    keyed = named.select(F.monotonically_increasing_id().alias("conn_id"),
+                         F.lit(None).cast("timestamp").alias("received_at"), "*")
+    return keyed, roles

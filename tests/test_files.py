@@ -55,3 +55,19 @@ def test_report_files_round_trip(spark, tmp_path):
     got = sorted((r["seed"], r["model"], r["value"]) for r in lg.metric_rows(scanned).collect())
     assert got == [(7, "DT", 0.75), (7, "DT", 0.75), (7, "LR", 0.5), (7, "LR", 0.5)]
     assert scanned.groupBy("log_id").agg(F.max("line_no").alias("n")).select("n").distinct().collect()[0]["n"] == 6
+
+
+def test_main_experiment_on_csv_and_sidecar_files(spark, small, tmp_path):
+    from benchlab.plans.experiments import repeated_holdout_on
+    from benchlab.plans.modeling import prepare_capture
+    conn = read_table(spark, small, "connections").select(*FEATURES, "label")
+    csv = str(tmp_path / "capture")
+    (conn.write.option("header", "false").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(csv))
+    side = tmp_path / "kinds.schema"
+    side.write_text("\n".join(r["line"] for r in read_table(spark, small, "schema_lines").orderBy("line_no").collect()))
+    capture, roles = files.capture_from_csv(spark, csv, str(side), schema=conn.schema)
+    paths = repeated_holdout_on(spark, prepare_capture(spark, capture, roles), str(tmp_path / "out"), n_seeds=2)
+    rows = spark.read.parquet(paths["metrics"]).collect()
+    assert len(rows) == 44
+    assert spark.read.text(paths["report"]).count() > 44
