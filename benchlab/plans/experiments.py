@@ -135,29 +135,40 @@ def single_run(spark: SparkSession, tables_dir: str, seed: int = 296) -> DataFra
 
 # ------------------------------------------------------------------ given-split jobs
 
+CAPTURE_KEYS = ("conn_id", "received_at", "sensor", "src_host", "dst_host", "ts")
+
+
+def given_split_frame(conn: DataFrame, drop: tuple[str, ...] = ("serror_rate",), label: str = "label") -> DataFrame:
+    """Current row per conn_id with the given columns dropped and only complete rows
+    with a valid label; features are every other non-key column, in order."""
+    features = [c for c in conn.columns if c not in CAPTURE_KEYS and c != label]
+    cur = prep.current_connections(conn.select("conn_id", "received_at", *features, label))
+    kept = [c for c in features if c not in drop]
+    clean = prep.drop_incomplete(cur, features, drop, label)
+    return clean.select("conn_id", *kept, label_int(label).alias("label")).where(F.col("label").isNotNull())
+
+
 def given_split_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Current row per conn_id, serror_rate dropped, complete rows with a valid label."""
-    conn = read_table(spark, tables_dir, name)
-    cur = prep.current_connections(conn.select("conn_id", "received_at", *FEATURES, "label"))
-    kept = [c for c in FEATURES if c != "serror_rate"]
-    clean = prep.drop_incomplete(cur, FEATURES)
-    return clean.select("conn_id", *kept, label_int("label").alias("label")).where(F.col("label").isNotNull())
+    """``given_split_frame`` of one capture table."""
+    return given_split_frame(read_table(spark, tables_dir, name).select("conn_id", "received_at", *FEATURES, "label"))
 
 
-def _given_split_spec(spark: SparkSession, tables_dir: str, train: DataFrame) -> fx.EncodingSpec:
-    kept = [c for c in FEATURES if c != "serror_rate"]
+def _given_split_spec(train: DataFrame) -> fx.EncodingSpec:
+    kept = [c for c in train.columns if c not in ("conn_id", "label")]
     sym = tuple(c for _, c, k in dtype_roles(train, kept) if k == SYMBOLIC)
     screen = prep.cardinality_screen(train, list(sym) + ["label"])
     encoded = tuple(c for c in sym if c in set(prep.encoded_columns(screen)))
     return fx.EncodingSpec(tuple(kept), sym, encoded)
 
 
-def _encode_given_split(spark: SparkSession, tables_dir: str):
+def encode_given_split(spark: SparkSession, train_capture: DataFrame, test_capture: DataFrame):
+    """Clean both captures, learn string-column dictionaries on the training one
+    once, and encode both; the encoded sides are cached for the caller."""
     # The two captures are prepared independently, so both jobs run at once.
     train_rows, test_rows = _map_seeds(
-        lambda name: materialize(spark, given_split_rows(spark, tables_dir, name), f"given-{name}"),
-        ["connections", "eval_connections"], 2)
-    spec = _given_split_spec(spark, tables_dir, train_rows)
+        lambda pair: materialize(spark, given_split_frame(pair[0]), f"given-{pair[1]}"),
+        [(train_capture, "train"), (test_capture, "test")], 2)
+    spec = _given_split_spec(train_rows)
     encoder = fx.encoding_pipeline(spec).fit(train_rows)
     keep = ["conn_id", "label", "features"]
     train = encoder.transform(train_rows).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
@@ -165,10 +176,20 @@ def _encode_given_split(spark: SparkSession, tables_dir: str):
     return spec, train, test
 
 
+def _table_captures(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "connections"), read_table(spark, tables_dir, "eval_connections")
+
+
 VARIANTS = ["BASELINE", "NORMALISED", "PCA"]
 
 
 def logistic_variants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
+    """The LR-variants experiment on the training and evaluation capture tables."""
+    return logistic_variants_on(spark, *_table_captures(spark, tables_dir), out_dir)
+
+
+def logistic_variants_on(spark: SparkSession, train_capture: DataFrame, test_capture: DataFrame,
+                         out_dir: str | None = None) -> dict:
     """LR on raw, row-normalised and PCA-projected features of one shared encoding.
 
     Writes (variant, metric, value) rows, each variant's coefficients and the
@@ -176,7 +197,7 @@ def logistic_variants(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = (out_dir or scratch_path(spark, "variants")).rstrip("/")
     ensure_absent(out)
-    spec, train, test = _encode_given_split(spark, tables_dir)
+    spec, train, test = encode_given_split(spark, train_capture, test_capture)
     try:
         transforms = {"BASELINE": None, "NORMALISED": fx.normalizer(output_col="vec"),
                       "PCA": fx.pca(5, output_col="vec")}
@@ -242,10 +263,16 @@ def logistic_variant_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tree_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
+    """The tree experiment on the training and evaluation capture tables."""
+    return tree_holdout_on(spark, *_table_captures(spark, tables_dir), out_dir)
+
+
+def tree_holdout_on(spark: SparkSession, train_capture: DataFrame, test_capture: DataFrame,
+                    out_dir: str | None = None) -> dict:
     """One tree on the training capture, evaluated on the evaluation capture."""
     out = (out_dir or scratch_path(spark, "tree")).rstrip("/")
     ensure_absent(out)
-    spec, train, test = _encode_given_split(spark, tables_dir)
+    spec, train, test = encode_given_split(spark, train_capture, test_capture)
     try:
         fitted = mx.timed_fit(mx.tree(), train)
         scored = mx.score(fitted.model, test, ["conn_id", "label"]).withColumn("g", F.lit(1))

@@ -71,3 +71,20 @@ def test_main_experiment_on_csv_and_sidecar_files(spark, small, tmp_path):
     rows = spark.read.parquet(paths["metrics"]).collect()
     assert len(rows) == 44
     assert spark.read.text(paths["report"]).count() > 44
+
+
+def test_tree_job_on_csv_train_and_test_files(spark, small, tmp_path):
+    from benchlab.plans.experiments import tree_holdout_on
+    side = tmp_path / "kinds.schema"
+    side.write_text("\n".join(r["line"] for r in read_table(spark, small, "schema_lines").orderBy("line_no").collect()))
+    caps = []
+    for name in ("connections", "eval_connections"):
+        df = read_table(spark, small, name).select(*FEATURES, "label")
+        path = str(tmp_path / name)
+        (df.write.option("header", "false").option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
+        caps.append(files.capture_from_csv(spark, path, str(side), schema=df.schema)[0])
+    paths = tree_holdout_on(spark, caps[0], caps[1], str(tmp_path / "tree"))
+    got = {r["metric"]: r["value"] for r in spark.read.parquet(paths["metrics"]).collect()}
+    assert set(got) == {"test_accuracy", "test_roc_auc", "runtime_sec", "tree_depth", "num_nodes"}
+    assert 0.5 < got["test_accuracy"] <= 1.0
