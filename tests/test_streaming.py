@@ -53,3 +53,34 @@ def test_validation_stream_equals_batch(spark, small):
     want = sorted(tuple(r) for r in prep.validate_connections(conn, roles)
                   .select("conn_id", "received_at", "status", "reason", "label_int").collect())
     assert got == want
+
+
+def test_scoring_stream_survives_restart(spark, small):
+    from benchlab.plans.streams import save_scoring_model
+    src = tempfile.mkdtemp(prefix="scoresrc-")
+    work = tempfile.mkdtemp(prefix="scorework-")
+    ev = read_table(spark, small, "eval_connections")
+    _split_into_files(ev, src, 3, ["received_at", "conn_id"])
+    model = save_scoring_model(spark, small, f"{work}/model")
+    roles = load_roles(spark, small)
+    jobs.run_scoring(spark, f"{src}/part01/*.parquet", model, roles, work, max_files=1)
+    out = jobs.run_scoring(spark, f"{src}/part*/*.parquet", model, roles, work, max_files=1)
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("conn_id").distinct().count()
+    first = prep.latest_first(ev)
+    want = first.where(~prep.any_missing(first, roles.continuous)).select("conn_id")
+    assert sorted(r[0] for r in got.select("conn_id").collect()) == sorted(r[0] for r in want.collect())
+
+
+def test_window_counts_over_several_files_equal_one_pass(spark, small):
+    src = tempfile.mkdtemp(prefix="wcsrc-")
+    conn = read_table(spark, small, "connections")
+    _split_into_files(conn, src, 3, ["received_at", "conn_id"])
+    one = tempfile.mkdtemp(prefix="wcone-")
+    many = tempfile.mkdtemp(prefix="wcmany-")
+    whole = spark.read.parquet(jobs.run_window_counts(spark, f"{src}/part*/*.parquet", one))
+    # Stop after the first file (nothing declared finished), then resume with all files.
+    jobs.run_window_counts(spark, f"{src}/part01/*.parquet", many, finish=False)
+    parts = spark.read.parquet(jobs.run_window_counts(spark, f"{src}/part*/*.parquet", many))
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in parts.collect())
+    assert whole.count() > 0
