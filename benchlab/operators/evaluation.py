@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlab.operators.ranking import DEFAULT_BUCKETS, assign_buckets, cumulative_below, score_class_counts
+from benchlab.session import materialize
 
 
 def distinct_scored(pred: DataFrame, key: Sequence[str] = ("run_id", "conn_id")) -> DataFrame:
@@ -77,19 +78,27 @@ def threshold_metrics(confusion: DataFrame, by: Sequence[str], label: str = "lab
 
 
 def score_ranks(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per (by, score): pos, neg, and pos_below / neg_below over strictly lower scores."""
+                buckets: int = DEFAULT_BUCKETS, write_counts: bool = True) -> DataFrame:
+    """Per (by, score): pos, neg, and pos_below / neg_below over strictly lower scores.
+
+    The per-score counts are written once to the checkpoint folder, so the
+    group-size check and the running sums read that (much smaller) table
+    instead of scanning the scored rows twice. Callers whose scored rows are
+    cheap to recompute (cached encodings) can skip the write.
+    """
     counts = score_class_counts(scored.where(F.col(score).isNotNull()), by, score, label)
+    if write_counts:
+        counts = materialize(scored.sparkSession, counts, "score-counts")
     return cumulative_below(counts, by, score, ["pos", "neg"], buckets)
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            buckets: int = DEFAULT_BUCKETS, write_counts: bool = True) -> DataFrame:
     """Exact AUC per group: (pairs ranked right + half the tied pairs) / (P N).
 
     Output: by..., n_pos, n_neg, roc_auc (null when a class is missing).
     """
-    ranks = score_ranks(scored, by, score, label, buckets)
+    ranks = score_ranks(scored, by, score, label, buckets, write_counts)
     agg = ranks.groupBy(*by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("__num"))

@@ -38,7 +38,8 @@ def metrics_long(scored: DataFrame, keys=RUN_KEYS, score: str = "raw") -> DataFr
     """Per (seed, model, split): accuracy, AUC ranked by ``score``, weighted
     precision, recall and F1, as rows (seed, model, metric = '<split>_<name>', value)."""
     th = ev.threshold_metrics(ev.confusion_table(scored, keys), keys)
-    auc = ev.roc_auc(scored.withColumnRenamed(score, "__s"), keys, score="__s").select(*keys, "roc_auc")
+    auc = ev.roc_auc(scored.withColumnRenamed(score, "__s"), keys, score="__s", write_counts=False).select(
+        *keys, "roc_auc")
     wide = th.join(auc, keys, "full")
     long = wide.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(name).alias("name"), F.col(col).alias("value")) for col, name in NAMES.items()])).alias("m"))
@@ -224,7 +225,7 @@ def logistic_variants_on(spark: SparkSession, train_capture: DataFrame, test_cap
             scored = sc if scored is None else scored.unionByName(sc)
         keys = ["variant", "split"]
         th = ev.threshold_metrics(ev.confusion_table(scored, keys), keys)
-        auc = ev.roc_auc(scored, keys, score="raw").select(*keys, "roc_auc")
+        auc = ev.roc_auc(scored, keys, score="raw", write_counts=False).select(*keys, "roc_auc")
         m = {(r["variant"], r["split"]): r for r in th.join(auc, keys, "full").collect()}
         rows = []
         for variant, fitted, _ in runs:
@@ -277,7 +278,7 @@ def tree_holdout_on(spark: SparkSession, train_capture: DataFrame, test_capture:
         fitted = mx.timed_fit(mx.tree(), train)
         scored = mx.score(fitted.model, test, ["conn_id", "label"]).withColumn("g", F.lit(1))
         th = ev.threshold_metrics(ev.confusion_table(scored, ["g"]), ["g"]).first()
-        auc = ev.roc_auc(scored, ["g"], score="raw").first()
+        auc = ev.roc_auc(scored, ["g"], score="raw", write_counts=False).first()
         rows = [("test_accuracy", th["accuracy"]), ("test_roc_auc", auc["roc_auc"]),
                 ("runtime_sec", fitted.fit_seconds), ("tree_depth", float(fitted.model.depth)),
                 ("num_nodes", float(fitted.model.numNodes))]
