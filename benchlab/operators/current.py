@@ -57,6 +57,29 @@ def current_metric_values(run_metrics: DataFrame, metrics: Sequence[str] | None
     return current_metrics(src).where(F.col("value").isNotNull()).select(*METRIC_KEYS, "value")
 
 
+def merge_metric_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of metric rows into the current metrics table.
+
+    State rows are (keys..., value, recorded_at, seen) with ``seen`` the set
+    of recorded_at values of the key. The latest recorded_at wins (its value
+    kept even when null); merging is commutative and idempotent, so batch
+    boundaries and replays do not change the result.
+    """
+    latest = F.max_by(F.struct("recorded_at", "value"), "recorded_at")
+    incoming = batch.groupBy(*METRIC_KEYS).agg(latest.alias("latest"), F.collect_set("recorded_at").alias("seen"))
+    if state is not None:
+        prior = state.select(*METRIC_KEYS, F.struct("recorded_at", "value").alias("latest"), "seen")
+        incoming = (incoming.unionByName(prior).groupBy(*METRIC_KEYS)
+                    .agg(F.max_by("latest", "latest.recorded_at").alias("latest"),
+                         F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")))
+    return incoming.select(*METRIC_KEYS, "latest.value", "latest.recorded_at", "seen")
+
+
+def metric_state_view(state: DataFrame) -> DataFrame:
+    """The published shape of the merged metrics table."""
+    return state.select(*METRIC_KEYS, "value", "recorded_at", F.size("seen").cast("bigint").alias("versions"))
+
+
 # ---------------------------------------------------------------- connections merge
 
 UPSERT_COLUMNS = ["ts", "dst_bytes", "label"]

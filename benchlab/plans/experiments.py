@@ -15,6 +15,7 @@ over its seeds overstate significance.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,11 @@ def metrics_long(scored: DataFrame, keys=RUN_KEYS, score: str = "raw") -> DataFr
     return long.select("seed", "model", F.concat_ws("_", "split", "m.name").alias("metric"), F.col("m.value"))
 
 
+def _sparse_text(weights) -> str:
+    """'(size,[indices],[values])' of the non-zero weights."""
+    return str(SparseVector(len(weights), {i: float(w) for i, w in enumerate(weights) if w != 0.0}))
+
+
 def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
     """Encode, fit LR and DT, and evaluate both on both sides for one seed.
 
@@ -74,7 +80,8 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
              for slot, w in mx.coefficient_rows(lr.model) if slot == -1 or w != 0.0]
     details = {"seed": int(seed), "lr_seconds": lr.fit_seconds, "dt_seconds": dt.fit_seconds,
                "intercept": float(lr.model.intercept), "tree_depth": int(dt.model.depth),
-               "num_nodes": int(dt.model.numNodes), "width": int(lr.model.numFeatures)}
+               "num_nodes": int(dt.model.numNodes), "width": int(lr.model.numFeatures),
+               "coefficients": _sparse_text(lr.model.coefficients.toArray())}
     return metrics, coefs, details
 
 
@@ -110,7 +117,14 @@ def repeated_holdout_on(spark: SparkSession, p: Prepared, out_dir: str | None =
                           "seed bigint, tree_depth int, num_nodes int, width int") \
         .write.mode("errorifexists").parquet(f"{out}/trees")
     written = spark.read.parquet(f"{out}/metrics")
-    lines = report_lines(written.withColumn("experiment_id", F.lit(0).cast("bigint")))
+    # Model details follow the metric lines of each block, as in earlier run reports.
+    extra = spark.createDataFrame(
+        [(0, d["seed"], "LR", 12, f"model_coefficients: {d['coefficients']}") for _, _, d in results]
+        + [(0, d["seed"], "LR", 13, f"model_intercept: {d['intercept']}") for _, _, d in results]
+        + [(0, d["seed"], "DT", 12, f"tree_depth: {d['tree_depth']}") for _, _, d in results]
+        + [(0, d["seed"], "DT", 13, f"num_nodes: {d['num_nodes']}") for _, _, d in results],
+        "experiment_id bigint, seed bigint, model string, k int, line string")
+    lines = report_lines(written.withColumn("experiment_id", F.lit(0).cast("bigint")), extra=extra)
     write_report(lines.select("line_no", "line"), f"{out}/report")
     return {"metrics": f"{out}/metrics", "coefficients": f"{out}/coefficients", "trees": f"{out}/trees",
             "report": f"{out}/report"}

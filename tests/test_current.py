@@ -31,3 +31,18 @@ def test_current_metrics_keep_a_late_null(spark):
     df = df.withColumn("recorded_at", F.to_timestamp("t")).drop("t")
     got = sorted((r["seed"], r["value"], r["versions"]) for r in current_metrics(df).collect())
     assert got == [(5, None, 2), (6, 0.7, 1)]
+
+
+def test_metric_merge_matches_one_pass_and_ignores_replays(spark, small):
+    from benchlab.operators.current import merge_metric_batch, metric_state_view
+    rm = read_table(spark, small, "run_metrics")
+    once = sorted(tuple(r) for r in current_metrics(rm).select(
+        "experiment_id", "seed", "model", "metric", "value", "recorded_at", "versions").collect())
+    parts = [rm.where(F.abs(F.hash("experiment_id", "seed", "metric", "recorded_at")) % 3 == i) for i in range(3)]
+    state = None
+    for p in parts + [parts[0]]:
+        # Materialise each merged state, as a table written between batches would be.
+        merged = merge_metric_batch(state, p)
+        state = spark.createDataFrame(merged.collect(), merged.schema)
+    got = sorted(tuple(r) for r in metric_state_view(state).collect())
+    assert got == once

@@ -149,3 +149,15 @@ def test_random_split_draws_every_row_once_per_seed(spark, small):
     assert len(per_seed) == 10 and set(per_seed.values()) == {n}
     share = df.where("split = 'train'").count() / df.count()
     assert 0.6 < share < 0.8
+
+
+def test_main_report_carries_model_details(spark, small):
+    from benchlab.plans.experiments import repeated_holdout
+    paths = repeated_holdout(spark, small, n_seeds=2)
+    lines = [r["value"] for r in spark.read.text(paths["report"]).collect()]
+    assert sum(line.startswith("model_coefficients: (") for line in lines) == 2
+    assert sum(line.startswith("num_nodes: ") for line in lines) == 2
+    as_logs = spark.createDataFrame([(1, "r", i + 1, t) for i, t in enumerate(lines)],
+                                    "log_id long, path string, line_no int, line string")
+    vec = lg.coefficient_vectors(as_logs).collect()
+    assert len(vec) == 2 and all(v["seed"] in (296, 297) for v in vec)
