@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from benchlab.operators import compare as cmp
 from benchlab.operators import summaries as sm
-from benchlab.operators.current import METRIC_KEYS, current_metric_values, current_metrics
+from benchlab.operators.current import (METRIC_KEYS, current_metric_values, current_metrics, merge_metric_batch,
+                                        metric_state_view)
 from benchlab.sources.tables import read_table
 
 
@@ -24,9 +25,9 @@ def _test_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current value per key, with the number of distinct recordings."""
-    return current_metrics(_metrics(spark, tables_dir)).select(
-        *METRIC_KEYS, "value", "recorded_at", F.col("versions").cast("bigint"))
+    """Current value per key, with the number of distinct recordings: the stored
+    rows merged, as one batch, into an empty keyed metrics table."""
+    return metric_state_view(merge_metric_batch(None, _metrics(spark, tables_dir)))
 
 
 def selected_metrics(spark: SparkSession, tables_dir: str, names=tuple(sm.TEST_METRICS),
