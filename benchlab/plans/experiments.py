@@ -25,7 +25,7 @@ from benchlab.operators import features as fx
 from benchlab.operators import models as mx
 from benchlab.operators import prepare as prep
 from benchlab.operators.reports import block_lines, report_lines, write_report
-from benchlab.plans.modeling import Prepared, _map_seeds, encode_seed, prepare
+from benchlab.plans.modeling import Prepared, encode_seed, in_parallel, prepare
 from benchlab.session import ensure_absent, materialize, scratch_path
 from benchlab.sources.sidecar import dtype_roles, SYMBOLIC
 from benchlab.sources.tables import FEATURES, read_table
@@ -62,7 +62,7 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
     train = run.train.persist(StorageLevel.MEMORY_AND_DISK)
     test = run.test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr, dt = _map_seeds(lambda est: mx.timed_fit(est, train), [mx.logistic(), mx.tree()], 2)
+        lr, dt = in_parallel(lambda est: mx.timed_fit(est, train), [mx.logistic(), mx.tree()], 2)
         scored = None
         for name, fitted in (("LR", lr), ("DT", dt)):
             for side, data in (("train", train), ("test", test)):
@@ -105,7 +105,7 @@ def repeated_holdout_on(spark: SparkSession, p: Prepared, out_dir: str | None =
     out = (out_dir or scratch_path(spark, "holdout")).rstrip("/")
     ensure_absent(out)
     seeds = [base_seed + i for i in range(n_seeds)]
-    results = _map_seeds(lambda s: _fit_seed(p, s, "complete"), seeds, parallel)
+    results = in_parallel(lambda s: _fit_seed(p, s, "complete"), seeds, parallel)
     rows = [m for ms, _, _ in results for m in ms]
     rows += [(d["seed"], m, "runtime_sec", d[f"{m.lower()}_seconds"]) for _, _, d in results for m in ("LR", "DT")]
     spark.createDataFrame(rows, "seed bigint, model string, metric string, value double") \
@@ -180,7 +180,7 @@ def encode_given_split(spark: SparkSession, train_capture: DataFrame, test_captu
     """Clean both captures, learn string-column dictionaries on the training one
     once, and encode both; the encoded sides are cached for the caller."""
     # The two captures are prepared independently, so both jobs run at once.
-    train_rows, test_rows = _map_seeds(
+    train_rows, test_rows = in_parallel(
         lambda pair: materialize(spark, given_split_frame(pair[0]), f"given-{pair[1]}"),
         [(train_capture, "train"), (test_capture, "test")], 2)
     spec = _given_split_spec(train_rows)
@@ -233,7 +233,7 @@ def logistic_variants_on(spark: SparkSession, train_capture: DataFrame, test_cap
                 sc = s if sc is None else sc.unionByName(s)
             return variant, fitted, sc
 
-        runs = _map_seeds(run, VARIANTS, 3)
+        runs = in_parallel(run, VARIANTS, 3)
         scored = None
         for _, _, sc in runs:
             scored = sc if scored is None else scored.unionByName(sc)

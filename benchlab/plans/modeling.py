@@ -60,7 +60,7 @@ def prepare_capture(spark: SparkSession, conn: DataFrame, roles: Roles) -> Prepa
     complete = ~prep.any_missing(elig, roles.continuous)
     rows = elig.select("conn_id", *roles.features, F.col("label_int").alias("label"), complete.alias("complete"))
     # The one-hot screen and the modelling table are independent scans; run them together.
-    encoded_names, base = _map_seeds(
+    encoded_names, base = in_parallel(
         lambda task: task(), [lambda: set(prep.encoded_columns(screen)),
                               lambda: materialize(spark, rows, "modelling-rows")], 2)
     encoded = tuple(c for c in roles.symbolic if c in encoded_names)
@@ -92,9 +92,11 @@ def encode_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible") -> Se
                    encoder.transform(test.where("complete")).select(*keep), fx.dictionaries(encoder, p.spec))
 
 
-def _map_seeds(fn, seeds, parallel: int = PARALLEL_FITS):
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(seeds)))) as pool:
-        return list(pool.map(fn, seeds))
+def in_parallel(fn, items, parallel: int = PARALLEL_FITS):
+    """Apply ``fn`` to each item from a thread pool, so independent Spark jobs
+    (seeds, models, scans) are scheduled at the same time; results keep order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+        return list(pool.map(fn, items))
 
 
 # ------------------------------------------------------------------ encodings
@@ -178,7 +180,7 @@ def scored_test_rows(spark: SparkSession, tables_dir: str, seed: int = FIRST_SEE
     """LR and DT scores of the seed's test rows: raw score, probability, class."""
     p = prepare(spark, tables_dir)
     run = encode_seed(p, seed)
-    lr, dt = _map_seeds(lambda est: mx.timed_fit(est, run.train), [mx.logistic(), mx.tree()], 2)
+    lr, dt = in_parallel(lambda est: mx.timed_fit(est, run.train), [mx.logistic(), mx.tree()], 2)
     return (mx.score(lr.model, run.test, ["conn_id"]).select(F.lit("LR").alias("model"), "*")
             .unionByName(mx.score(dt.model, run.test, ["conn_id"]).select(F.lit("DT").alias("model"), "*")))
 
@@ -200,7 +202,7 @@ def named_coefficients(spark: SparkSession, tables_dir: str, seeds=SEEDS) -> Dat
                 rows.append((int(seed), slot, f, lv, w))
         return rows
 
-    rows = [r for rs in _map_seeds(one, list(seeds)) for r in rs]
+    rows = [r for rs in in_parallel(one, list(seeds)) for r in rs]
     return spark.createDataFrame(rows, "seed bigint, slot int, feature string, level string, weight double")
 
 
@@ -213,7 +215,7 @@ def tree_shapes(spark: SparkSession, tables_dir: str, seeds=SEEDS) -> DataFrame:
         m = mx.timed_fit(mx.tree(), run.train).model
         return (int(seed), int(m.depth), int(m.numNodes))
 
-    return spark.createDataFrame(_map_seeds(one, list(seeds)), "seed bigint, tree_depth int, num_nodes int")
+    return spark.createDataFrame(in_parallel(one, list(seeds)), "seed bigint, tree_depth int, num_nodes int")
 
 
 def logistic_training_fit(spark: SparkSession, tables_dir: str, seeds=SEEDS) -> DataFrame:
@@ -226,7 +228,7 @@ def logistic_training_fit(spark: SparkSession, tables_dir: str, seeds=SEEDS) ->
         s = m.summary
         return (int(seed), float(s.accuracy), float(s.areaUnderROC))
 
-    return spark.createDataFrame(_map_seeds(one, list(seeds)), "seed bigint, train_accuracy double, train_roc_auc double")
+    return spark.createDataFrame(in_parallel(one, list(seeds)), "seed bigint, train_accuracy double, train_roc_auc double")
 
 
 # ------------------------------------------------------------------ SQL statements

@@ -61,8 +61,7 @@ def _close(a, b, tol: float) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if hasattr(a, "timestamp") and hasattr(b, "timestamp"):
-        return pd.Timestamp(a).tz_localize(None) == pd.Timestamp(b).tz_localize(None) if False else \
-            pd.Timestamp(a).value == pd.Timestamp(b).value
+        return pd.Timestamp(a).value == pd.Timestamp(b).value
     return a == b
 
 
