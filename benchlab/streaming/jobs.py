@@ -56,19 +56,21 @@ def window_counts_query(spark: SparkSession, source: str, marker_dir: str, windo
 
 def run_window_counts(spark: SparkSession, source: str, work_dir: str, finish: bool = True) -> str:
     """Run the windowed counts into ``work_dir/out``; with ``finish`` the input is
-    declared complete (end marker) so every remaining window is emitted."""
+    declared complete (end marker) so every remaining window is emitted.
+
+    The marker is written before the run: the source takes every available
+    file in one micro-batch, and a watermark only acts from the next batch,
+    so no data row of that batch can be dropped by the marker's event time.
+    """
     marker_dir = f"{work_dir}/end_marker"
-    os.makedirs(marker_dir, exist_ok=True) if "://" not in marker_dir else None
+    if "://" not in marker_dir:
+        os.makedirs(marker_dir, exist_ok=True)
+    if finish:
+        write_end_marker(spark, CONNECTION_SCHEMA, marker_dir)
     q = (window_counts_query(spark, source, marker_dir).writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", f"{work_dir}/checkpoint").option("path", f"{work_dir}/out")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if finish:
-        write_end_marker(spark, CONNECTION_SCHEMA, marker_dir)
-        q = (window_counts_query(spark, source, marker_dir).writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", f"{work_dir}/checkpoint").option("path", f"{work_dir}/out")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
     return f"{work_dir}/out"
 
 
