@@ -94,14 +94,19 @@ def repeated_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     if not isinstance(base_seed, int) or not isinstance(n_seeds, int) or n_seeds < 1:
         raise ValueError("base_seed must be an int and n_seeds a positive int")
+    _check_seeds(base_seed, n_seeds)
     return repeated_holdout_on(spark, prepare(spark, tables_dir), out_dir, base_seed, n_seeds, parallel)
 
 
+def _check_seeds(base_seed: int, n_seeds: int) -> None:
+    if not isinstance(base_seed, int) or not isinstance(n_seeds, int) or n_seeds < 1:
+        raise ValueError("base_seed must be an int and n_seeds a positive int")
+
+
 def repeated_holdout_on(spark: SparkSession, p: Prepared, out_dir: str | None = None, base_seed: int = 296,
                         n_seeds: int = 10, parallel: int = 10) -> dict:
     """The main experiment on an already prepared capture (see ``prepare_capture``)."""
-    if not isinstance(base_seed, int) or not isinstance(n_seeds, int) or n_seeds < 1:
-        raise ValueError("base_seed must be an int and n_seeds a positive int")
+    _check_seeds(base_seed, n_seeds)
     out = (out_dir or scratch_path(spark, "holdout")).rstrip("/")
     ensure_absent(out)
     seeds = [base_seed + i for i in range(n_seeds)]
