@@ -92,8 +92,6 @@ def repeated_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns the paths of the metrics table, coefficients, tree shapes and
     report. Cached encodings are released before returning.
     """
-    if not isinstance(base_seed, int) or not isinstance(n_seeds, int) or n_seeds < 1:
-        raise ValueError("base_seed must be an int and n_seeds a positive int")
     _check_seeds(base_seed, n_seeds)
     return repeated_holdout_on(spark, prepare(spark, tables_dir), out_dir, base_seed, n_seeds, parallel)
 
