@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from benchlab.llm import lines, packing, quality, repeats, simhash
+from benchlab.llm import bpe, language, lines, packing, quality, repeats, simhash, token_files, top_vectors
 
 
 def _tokenizer(name: str) -> str:
@@ -33,6 +33,34 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids to token files and report per document what the files hold."""
+    folder = token_files.token_folder(spark)
+    files = token_files.write_tokens(spark, _documents(spark, tables_dir), _tokenizer("word_bpe_49k.json"), 1, folder)
+    return token_files.read_tokens(spark, files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language; a third of the documents is never learned from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    docs = _documents(spark, tables_dir)
+    found = language.predict_languages(spark, docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 highest inner products of every 50th embedding with all others."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return top_vectors.top_products(spark, vectors, F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of each document's byte-level ids and of the bytes they decode to."""
+    encoded = bpe.encode_documents(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.tiktoken"))
+    return encoded.select("doc_id", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(spark, _documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), end_id=0, length=1024)
