@@ -49,7 +49,9 @@ def line_bitmaps(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_c
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     in_docs = ranged.groupBy("k1", "k2", "doc_id").agg(F.min("line_no").alias("line_no"))
-    counts = in_docs.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_docs)
+    # The counts are written before they are joined back, so that the join can split hot keys.
+    counts = saved(spark, in_docs.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
+                   .where(F.col("n") >= min_docs), "common-lines")
     found = lines.join(counts, ["k1", "k2"])
     if keep_first:
         firsts = (found.where("doc_id = first_doc").groupBy("k1", "k2").agg(F.min("line_no").alias("first_line")))

@@ -256,14 +256,16 @@ def repeated_stretches(spark: SparkSession, docs: DataFrame, length: int) -> Dat
     """(doc_id, at, size) of stretches whose every string of ``length`` bytes
     occurs more than once in the corpus. Stretches of a document may overlap."""
     found = saved(spark, pieces(docs, length), "pieces")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Counts are written before they are joined back, so that the join can split hot anchors.
+    often = saved(spark, found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     found = saved(spark, found.join(often, "anchor"), "pieces-shared-anchor")
     # Equal pieces enter the comparison once, with their number.
     kinds = saved(spark, found.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("doc_id", "at", "size", "lead")]), "piece-kinds")
     copied = found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "at", "size")
     parts = F.ceil(F.col("kinds") / GROUP_ROWS).cast("int")
-    groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", parts.alias("parts"))
+    groups = saved(spark, kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+                   .select("anchor", parts.alias("parts")), "anchor-groups")
     wanted = kinds.join(groups, "anchor").withColumn("part", F.pmod("content", F.col("parts")).cast("int"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     strings = texts.join(wanted, "doc_id").select(

@@ -86,11 +86,11 @@ def search(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
 
 def _integers(vectors: DataFrame, scale: int) -> DataFrame:
     """(vec_id, size, packed): components as floor(scale * x). Vectors that are
-    null or hold a null, a non-finite or an unrepresentably large component are left out."""
+    null or empty or hold a null, a non-finite or an unrepresentably large component are left out."""
     def run(batch: pa.RecordBatch) -> dict:
         keep, size, packed = [], [], []
         for i, x in enumerate(batch.column(1)):
-            if not x.is_valid or x.values.null_count:
+            if not x.is_valid or not len(x.values) or x.values.null_count:
                 continue
             values = np.floor(x.values.to_numpy(zero_copy_only=False).astype(float) * scale)
             if np.isfinite(values).all() and (np.abs(values) < 2.0**62).all():
