@@ -10,16 +10,21 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 # Unicode white space.
 _WS = "\t-\r \x85\xa0  -     　"
+# A run of common letters is a word of its own if nothing follows that could belong to it.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+(?![\\w'\x80-\U0010ffff])"
 # Words with one space before them, and the white space that stays between them.
-SPACED_WORDS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-WORDS = re.compile("[^ \n\t\r]+")
-# Words remembered by a worker before it starts afresh.
-MEMORY_WORDS = 700_000
+SPACED_WORDS = re.compile(f" ?{_LETTERS}| ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+WORDS = re.compile(f"{_LETTERS}|[^ \n\t\r]+")
+# Words remembered by a worker. When they are too many, it forgets the later half: common words come early.
+MEMORY_WORDS = 900_000
+# Texts that are looked through for new words at once.
+TEXTS_PER_CALL = 250
 WORDS_PER_CALL = 200
 
 
@@ -51,8 +56,6 @@ class WordMemory:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
         joined, alone = [], []
         for word in words:
             # The mark must stand for word ends only.
@@ -78,15 +81,14 @@ class WordMemory:
             found = self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
             return [np.array(x.ids, "<u4").tobytes() for x in found]
         out = []
-        for text in texts:
-            words = self.pattern.findall(text or "")
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                self._learn([w for w in set(words) if w not in self.known])
-                if not all(w in self.known for w in words):
-                    self._learn(list(set(words)))  # the memory was cleared in between
-                out.append(b"".join(map(self.known.__getitem__, words)))
+        for at in range(0, len(texts), TEXTS_PER_CALL):
+            split = [self.pattern.findall(text or "") for text in texts[at:at + TEXTS_PER_CALL]]
+            new = set().union(*split).difference(self.known)
+            if len(self.known) + len(new) > MEMORY_WORDS:
+                self.known = dict(islice(self.known.items(), MEMORY_WORDS // 2))
+                new = set().union(*split).difference(self.known)
+            self._learn(list(new))
+            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return out
 
 
