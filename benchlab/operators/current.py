@@ -55,60 +55,3 @@ def current_metric_values(run_metrics: DataFrame, metrics: Sequence[str] | None
     """
     src = run_metrics if metrics is None else run_metrics.where(F.col("metric").isin(list(metrics)))
     return current_metrics(src).where(F.col("value").isNotNull()).select(*METRIC_KEYS, "value")
-
-
-def merge_metric_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of metric rows into the current metrics table.
-
-    State rows are (keys..., value, recorded_at, seen) with ``seen`` the set
-    of recorded_at values of the key. The latest recorded_at wins (its value
-    kept even when null); merging is commutative and idempotent, so batch
-    boundaries and replays do not change the result.
-    """
-    latest = F.max_by(F.struct("recorded_at", "value"), "recorded_at")
-    incoming = batch.groupBy(*METRIC_KEYS).agg(latest.alias("latest"), F.collect_set("recorded_at").alias("seen"))
-    if state is not None:
-        prior = state.select(*METRIC_KEYS, F.struct("recorded_at", "value").alias("latest"), "seen")
-        incoming = (incoming.unionByName(prior).groupBy(*METRIC_KEYS)
-                    .agg(F.max_by("latest", "latest.recorded_at").alias("latest"),
-                         F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")))
-    return incoming.select(*METRIC_KEYS, "latest.value", "latest.recorded_at", "seen")
-
-
-def metric_state_view(state: DataFrame) -> DataFrame:
-    """The published shape of the merged metrics table."""
-    return state.select(*METRIC_KEYS, "value", "recorded_at", F.size("seen").cast("bigint").alias("versions"))
-
-
-# ---------------------------------------------------------------- connections merge
-
-UPSERT_COLUMNS = ["ts", "dst_bytes", "label"]
-
-
-def merge_connection_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into the keyed current-state table.
-
-    State rows are (conn_id, received_at, ts, dst_bytes, label, seen) where
-    ``seen`` is the set of received_at values delivered so far. Merging is a
-    keyed max plus a set union, so it is commutative, associative and
-    idempotent: batch boundaries do not matter and a replayed batch changes
-    nothing. The set is bounded by the number of distinct deliveries of one
-    record; exact copies collapse map-side.
-    """
-    incoming = (batch.select("conn_id", "received_at", *UPSERT_COLUMNS)
-                .groupBy("conn_id")
-                .agg(F.max_by(F.struct("received_at", *UPSERT_COLUMNS), "received_at").alias("latest"),
-                     F.collect_set("received_at").alias("seen")))
-    if state is not None:
-        prior = state.select("conn_id", F.struct("received_at", *UPSERT_COLUMNS).alias("latest"), "seen")
-        incoming = (incoming.unionByName(prior)
-                    .groupBy("conn_id")
-                    .agg(F.max_by("latest", "latest.received_at").alias("latest"),
-                         F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")))
-    return incoming.select("conn_id", "latest.received_at", *[f"latest.{c}" for c in UPSERT_COLUMNS], "seen")
-
-
-def upsert_view(state: DataFrame) -> DataFrame:
-    """The published shape of the merged table: versions instead of the seen set."""
-    return state.select("conn_id", "received_at", "ts", "dst_bytes", "label",
-                        F.size("seen").cast("bigint").alias("versions"))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNSEEN = "__unseen"
-MAX_LEVELS = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,11 +79,7 @@ def dictionaries(model: PipelineModel, spec: EncodingSpec) -> dict[str, list[str
     if not spec.symbolic:
         return {}
     indexer = model.stages[1]
-    levels = {c: [v[len(VALUE_PREFIX):] for v in lv] for c, lv in zip(spec.symbolic, indexer.labelsArray)}
-    for c, lv in levels.items():
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"column {c} has {len(lv)} levels; too many to one-hot encode")
-    return levels
+    return {c: [v[len(VALUE_PREFIX):] for v in lv] for c, lv in zip(spec.symbolic, indexer.labelsArray)}
 
 
 def slot_layout(spec: EncodingSpec, levels: dict[str, list[str]]) -> list[tuple[int, str, str | None]]:

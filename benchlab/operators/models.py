@@ -1,7 +1,8 @@
 """Model fitting and inspection with Spark ML.
 
 Logistic regression: binomial, elastic net (regularisation 0.01, mix 0.5),
-standardised features, intercept, at most 100 iterations, tolerance 1e-6.
+standardised features, intercept, at most 100 iterations. The tolerance of 1e-8
+brings every weight, not only the objective, close to the minimiser's.
 Decision tree: Gini, depth 5, 32 bins, one row per leaf, no minimum gain.
 Both run their optimisation as distributed aggregations; only coefficients
 and tree nodes (at most 2^(depth+1) - 1) reach the Spark driver.
@@ -27,7 +28,7 @@ TREE_SEED = 42
 def logistic(features: str = "features", label: str = "label", max_iter: int = 100, reg: float = 0.01,
              l1_ratio: float = 0.5) -> LogisticRegression:
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg,
-                              elasticNetParam=l1_ratio, standardization=True, fitIntercept=True, tol=1e-6,
+                              elasticNetParam=l1_ratio, standardization=True, fitIntercept=True, tol=1e-8,
                               family="binomial")
 
 
@@ -101,12 +102,3 @@ def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel,
 
     visit(root, 0, 0)
     return sorted(out)
-
-
-def save_model(model, path: str) -> str:
-    model.write().save(path)
-    return path
-
-
-def load_logistic(path: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(path)

@@ -47,25 +47,16 @@ def latest_first(df: DataFrame, key: str = "conn_id", order: str = "received_at"
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def complete_rows(df: DataFrame, roles: Roles) -> DataFrame:
-    """Rows whose sidecar-continuous features are all present (not null, not NaN)."""
-    return df.where(~any_missing(df, roles.continuous))
-
-
 def keyed_splits(eligible: DataFrame, seeds: Sequence[int] = DEFAULT_SEEDS,
-                 key: str = "conn_id", train_share: float = 0.7) -> DataFrame:
-    """(key, seed, split) for every eligible key and seed.
+                 key: str = "conn_id", train_share: float = 0.7, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, seed, split) for every eligible key and seed, with the columns in ``keep``.
 
     Seeds are generated per row from a literal array, so no join is needed;
     each row's side is a pure function of (seed, key).
     """
     seeds_arr = F.array(*[F.lit(int(s)).cast("bigint") for s in seeds])
-    return (eligible.select(key, F.explode(seeds_arr).alias("seed"))
-            .select(key, "seed", split_side(F.col("seed"), F.col(key), train_share).alias("split")))
-
-
-def with_split(df: DataFrame, seed: int, key: str = "conn_id", train_share: float = 0.7) -> DataFrame:
-    return df.withColumn("split", split_side(seed, key, train_share))
+    return (eligible.select(key, *keep, F.explode(seeds_arr).alias("seed"))
+            .select(key, "seed", split_side(F.col("seed"), F.col(key), train_share).alias("split"), *keep))
 
 
 def drop_incomplete(df: DataFrame, feature_cols: Sequence[str], drop: Sequence[str] = ("serror_rate",),

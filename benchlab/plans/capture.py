@@ -10,10 +10,11 @@ from pyspark.sql import types as T
 from benchlab.functions.text import clean_label_text, label_int, norm_category
 from benchlab.operators import prepare as prep
 from benchlab.operators import profiles as prof
-from benchlab.operators.current import current_connections, merge_connection_batch, upsert_view
+from benchlab.operators.current import current_connections
+from benchlab.operators.keyed_table import KeyedTable
 from benchlab.session import materialize, scratch_path
 from benchlab.sources.sidecar import Roles, check_names, collect_roles, dtype_roles, sidecar_roles
-from benchlab.sources.tables import FEATURES, read_table
+from benchlab.sources.tables import FEATURES, read_table, table_path
 
 SEEDS = prep.DEFAULT_SEEDS
 
@@ -31,9 +32,17 @@ def _conn(spark: SparkSession, tables_dir: str, name: str = "connections") -> Da
     return read_table(spark, tables_dir, name)
 
 
-def connections_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per conn_id: the latest delivery, and how many distinct deliveries it had."""
-    return upsert_view(merge_connection_batch(None, _conn(spark, tables_dir)))
+def connections_current_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the capture into the stored table of current connections and return it.
+
+    One row per conn_id: the latest delivery, and how many distinct deliveries
+    it had. ``state_dir`` holds the table from call to call; without it the
+    table starts empty.
+    """
+    table = KeyedTable(spark, state_dir or scratch_path(spark, "connections-state"), ["conn_id"], "received_at",
+                       ["ts", "dst_bytes", "label"])
+    table.merge(_conn(spark, tables_dir))
+    return table.read()
 
 
 def connection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,18 +57,18 @@ def complete_connection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roles_from_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column roles inferred from physical types (string means categorical)."""
-    conn = _conn(spark, tables_dir)
-    rows = dtype_roles(conn, FEATURES + ["label"])
+    """Column roles inferred from the stored types (string means categorical)."""
+    stored = spark.read.parquet(table_path(tables_dir, "connections"))
+    rows = dtype_roles(stored, [c for c in FEATURES + ["label"] if c in stored.columns])
     schema = T.StructType([T.StructField("ordinal", T.IntegerType()), T.StructField("name", T.StringType()),
                            T.StructField("kind", T.StringType())])
     return spark.createDataFrame(rows, schema)
 
 
 def positional_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positional names c0..c39 and label of the cleaned given-split table."""
-    conn = _conn(spark, tables_dir)
-    kept = [c for c in FEATURES if c in conn.columns and c != "serror_rate"] + ["label"]
+    """Positional names (c0, c1, ...) and label of the stored columns after cleaning."""
+    stored = spark.read.parquet(table_path(tables_dir, "connections"))
+    kept = [c for c in FEATURES + ["label"] if c in stored.columns and c != "serror_rate"]
     rows = [(i, c, f"c{i}" if c != "label" else "label") for i, c in enumerate(kept)]
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("source", T.StringType()),
                            T.StructField("target", T.StringType())])
@@ -237,8 +246,7 @@ def test_side_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class counts and shares per seed and side of the split."""
     elig = _eligible_ids(spark, tables_dir)
-    sp = prep.keyed_splits(elig.select("conn_id", "label_int"), SEEDS).join(
-        elig.select("conn_id", "label_int"), "conn_id")
+    sp = prep.keyed_splits(elig, SEEDS, keep=["label_int"])
     g = sp.groupBy("seed", "split", "label_int").agg(F.count("*").alias("n"))
     w = Window.partitionBy("seed", "split")
     return g.select("seed", "split", "label_int", F.col("n").cast("bigint"),
@@ -248,8 +256,7 @@ def split_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_index_by_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which class the frequency-ordered label index makes positive, per seed."""
     elig = _eligible_ids(spark, tables_dir).withColumn("label_text", clean_label_text("label"))
-    sp = prep.keyed_splits(elig.select("conn_id"), SEEDS).where(F.col("split") == "train").join(
-        elig.select("conn_id", "label_text"), "conn_id")
+    sp = prep.keyed_splits(elig, SEEDS, keep=["label_text"]).where(F.col("split") == "train")
     g = sp.groupBy("seed").agg(
         F.sum((F.col("label_text") == "attack").cast("int")).cast("bigint").alias("a"),
         F.sum((F.col("label_text") == "normal").cast("int")).cast("bigint").alias("b"))
@@ -268,7 +275,7 @@ def encoded_width_by_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = prep.encoded_columns(prep.cardinality_screen(conn, list(roles.symbolic) + [roles.label]))
     n_plain = len([c for c in roles.symbolic if c not in encoded])
     elig = prep.eligible_connections(conn.select("conn_id", "received_at", "label", *encoded))
-    sp = prep.keyed_splits(elig.select("conn_id"), SEEDS).where(F.col("split") == "train").join(elig, "conn_id")
+    sp = prep.keyed_splits(elig, SEEDS, keep=encoded).where(F.col("split") == "train")
     vals = sp.select("seed", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in encoded])).alias("cv")) \
         if encoded else sp.select("seed", F.struct(F.lit("").alias("column"), F.lit(None).cast("string")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from benchlab.operators import compare as cmp
 from benchlab.operators import summaries as sm
-from benchlab.operators.current import (METRIC_KEYS, current_metric_values, current_metrics, merge_metric_batch,
-                                        metric_state_view)
+from benchlab.operators.current import METRIC_KEYS, current_metric_values, current_metrics
+from benchlab.operators.keyed_table import KeyedTable
+from benchlab.session import scratch_path
 from benchlab.sources.tables import read_table
 
 
@@ -24,10 +25,38 @@ def _test_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_metric_values(_metrics(spark, tables_dir), sm.TEST_METRICS)
 
 
-def metrics_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current value per key, with the number of distinct recordings: the stored
-    rows merged, as one batch, into an empty keyed metrics table."""
-    return metric_state_view(merge_metric_batch(None, _metrics(spark, tables_dir)))
+def metrics_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the recorded metrics into the stored table of current values and return it,
+    with the number of distinct recordings per key. ``state_dir`` holds the
+    table from call to call; without it the table starts empty."""
+    table = KeyedTable(spark, state_dir or scratch_path(spark, "metrics-state"), METRIC_KEYS, "recorded_at", ["value"])
+    table.merge(_metrics(spark, tables_dir))
+    return table.read().select(*METRIC_KEYS, "value", "recorded_at", "versions")
+
+
+TRAIN_METRICS = [m.replace("test_", "train_") for m in sm.TEST_METRICS]
+
+
+def training_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LR against DT on the training metrics, per experiment: unrounded means and
+    deviations over all seeds, and both paired tests over the seeds they share."""
+    values = current_metric_values(_metrics(spark, tables_dir), TRAIN_METRICS)
+    return cmp.compare_models(values, TRAIN_METRICS, places=None).select(
+        "experiment_id", "metric", "n", "lr_mean", "lr_std", "dt_mean", "dt_std", "t", "t_p", "w", "w_p", "significant")
+
+
+def overfit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better each model does on training rows than on test rows, over
+    the seeds that have both values."""
+    side, measure = F.split_part("metric", F.lit("_"), F.lit(1)), F.regexp_replace("metric", "^(train|test)_", "")
+    values = current_metric_values(_metrics(spark, tables_dir), TRAIN_METRICS + sm.TEST_METRICS)
+    pairs = (values.groupBy("experiment_id", "model", measure.alias("measure"), "seed")
+             .agg(F.max(F.when(side == "train", F.col("value"))).alias("train"),
+                  F.max(F.when(side == "test", F.col("value"))).alias("test"))
+             .where("train is not null and test is not null").withColumn("gap", F.col("train") - F.col("test")))
+    return pairs.groupBy("experiment_id", "model", "measure").agg(
+        F.count("*").alias("n"), F.avg("train").alias("mean_train"), F.avg("test").alias("mean_test"),
+        F.avg("gap").alias("mean_gap"), F.max("gap").alias("max_gap"), F.count_if(F.col("gap") > 0).alias("n_overfit"))
 
 
 def selected_metrics(spark: SparkSession, tables_dir: str, names=tuple(sm.TEST_METRICS),
@@ -119,7 +148,7 @@ def signed_rank_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Means, stds, both tests and the t-test verdict per experiment and test metric."""
-    return cmp.compare_models(_test_values(spark, tables_dir), sm.TEST_METRICS)
+    return cmp.compare_models(_test_values(spark, tables_dir), sm.TEST_METRICS).drop("n")
 
 
 # ------------------------------------------------------------------ SQL statements

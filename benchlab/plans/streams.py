@@ -4,23 +4,29 @@ written output as a DataFrame."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlab.operators import models as mx
 from benchlab.plans.capture import load_roles
 from benchlab.plans.modeling import FIRST_SEED, encode_seed, prepare
-from benchlab.session import scratch_path
+from benchlab.session import path_exists, scratch_path
 from benchlab.streaming import jobs
 from benchlab.streaming.sources import table_glob
 from benchlab.plans.capture import VALIDATED_ROWS_SQL
 from benchlab.plans.logs import LOG_METRIC_ROWS_SQL
 
 
-def windowed_connection_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Connections per 10-minute window and service from a stream of the capture."""
+def windowed_connection_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, finish: bool = True,
+                               max_files: int | None = None) -> DataFrame:
+    """Connections per 10-minute window and service from a stream of the capture.
+
+    Call it with ``finish=False`` and the same ``work_dir`` while files still arrive.
+    """
     work = work_dir or scratch_path(spark, "window-counts")
-    out = jobs.run_window_counts(spark, table_glob(tables_dir, "connections"), work)
+    out = jobs.run_window_counts(spark, table_glob(tables_dir, "connections"), work, finish, max_files)
     return spark.read.parquet(out).select("window_start", "service", "n", "n_attack", "n_invalid")
 
 
@@ -43,12 +49,23 @@ def save_scoring_model(spark: SparkSession, tables_dir: str, path: str | None =
     return path
 
 
-def streamed_scores(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def _kept_model(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """The scoring model of a work folder, fitted on the first call. Its path is
+    noted once it is saved, so a save that broke off is never used."""
+    note = f"{work}/model-path"
+    if not path_exists(spark, f"{note}/_SUCCESS"):
+        path = save_scoring_model(spark, tables_dir, f"{work}/model-{uuid.uuid4().hex[:8]}")
+        spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(note)
+    return spark.read.parquet(note).first()["path"]
+
+
+def streamed_scores(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                    max_files: int | None = None) -> DataFrame:
     """First-delivery scores of the evaluation capture read as a stream."""
     work = work_dir or scratch_path(spark, "scores")
-    model_path = save_scoring_model(spark, tables_dir, f"{work}/model")
+    model_path = _kept_model(spark, tables_dir, work)
     roles = load_roles(spark, tables_dir)
-    out = jobs.run_scoring(spark, table_glob(tables_dir, "eval_connections"), model_path, roles, work)
+    out = jobs.run_scoring(spark, table_glob(tables_dir, "eval_connections"), model_path, roles, work, max_files)
     return spark.read.parquet(out).select("conn_id", "probability", "prediction")
 
 

@@ -3,7 +3,7 @@ checkpoint folder that jobs use to cut lineage and keep streaming progress."""
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -42,8 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is read as is.
-    Only when it is unset (local runs and tests) a fresh folder is made and
-    set as the context's checkpoint folder, so later calls agree.
+    When it is unset, a local session gets a fresh folder, set as the context's
+    checkpoint folder so that later calls agree. On a cluster each machine would
+    write to its own disk, so an unset folder is an error there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     current = sc.getCheckpointDir()
     if current is None:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="benchlab-ckpt-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
@@ -63,13 +66,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path and file system: a path without a scheme lies in the default one."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _file_system(spark, path)
+    return fs.exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    found, fs = _file_system(spark, path)
+    fs.mkdirs(found)
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    found, fs = _file_system(spark, pattern)
+    return [str(x.getPath().toString()) for x in fs.globStatus(found) or []]
 
 
 def ensure_absent(path: str) -> None:
-    """Refuse to write into an existing local output folder."""
-    if is_local_path(path) and os.path.exists(path.replace("file:", "", 1)):
+    """Refuse to write into an existing output folder."""
+    if path_exists(SparkSession.active(), path):
         raise FileExistsError(f"output path already exists: {path}")
 
 
@@ -78,9 +98,8 @@ TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (Hadoop file system)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
+    found, fs = _file_system(spark, path)
+    return int(fs.getContentSummary(found).getLength())
 
 
 def materialize(spark: SparkSession, df, name: str, target_bytes: int = TARGET_PARTITION_BYTES):

@@ -5,8 +5,6 @@ exactly where it left off."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,7 @@ from benchlab.functions.text import clean_label_text, norm_category
 from benchlab.operators import logs as lg
 from benchlab.operators import prepare as prep
 from benchlab.operators.segmented import carry_forward
+from benchlab.session import glob_paths, make_folder, path_exists
 from benchlab.sources.sidecar import Roles
 from benchlab.sources.tables import CONNECTION_SCHEMA
 from benchlab.streaming.sources import END_OF_INPUT_TS, stream_table, with_end_marker, write_end_marker
@@ -26,7 +25,7 @@ LATE_AFTER = "2 hours"
 # ------------------------------------------------------------------ windowed counts
 
 def window_counts_query(spark: SparkSession, source: str, marker_dir: str, window: str = "10 minutes",
-                        late_after: str = LATE_AFTER) -> DataFrame:
+                        late_after: str = LATE_AFTER, max_files: int | None = None) -> DataFrame:
     """Connections per window of ts and service, first delivery per conn_id only.
 
     Deliveries arriving more than ``late_after`` after ts are ignored. The
@@ -36,7 +35,7 @@ def window_counts_query(spark: SparkSession, source: str, marker_dir: str, windo
     watermark passes ts. The window counts are a second, chained aggregate
     that emits each window once the watermark closes it.
     """
-    conn = with_end_marker(spark, stream_table(spark, source, "connections"), CONNECTION_SCHEMA, marker_dir)
+    conn = with_end_marker(spark, stream_table(spark, source, "connections", max_files), CONNECTION_SCHEMA, marker_dir)
     on_time = (F.unix_micros("received_at") - F.unix_micros("ts")) <= F.lit(7200 * 1_000_000)
     # The marker test references ts, so the optimizer keeps it above the
     # watermark, which must see the marker to advance.
@@ -54,23 +53,36 @@ def window_counts_query(spark: SparkSession, source: str, marker_dir: str, windo
             .select(F.col("w.start").alias("window_start"), "service", "n", "n_attack", "n_invalid"))
 
 
-def run_window_counts(spark: SparkSession, source: str, work_dir: str, finish: bool = True) -> str:
-    """Run the windowed counts into ``work_dir/out``; with ``finish`` the input is
-    declared complete (end marker) so every remaining window is emitted.
+def run_window_counts(spark: SparkSession, source: str, work_dir: str, finish: bool = True,
+                      max_files: int | None = None) -> str:
+    """Count the rows that have arrived into ``work_dir/out``, up to ``max_files`` files at a time.
 
-    The marker is written before the run: the source takes every available
-    file in one micro-batch, and a watermark only acts from the next batch,
-    so no data row of that batch can be dropped by the marker's event time.
+    Windows are written once the watermark has passed them. With ``finish`` the
+    input is declared complete: after all data a separate run reads an end
+    marker, which closes the remaining windows. Rows that came later could no
+    longer be counted, so a finished stream raises an error if it finds new files.
     """
-    marker_dir = f"{work_dir}/end_marker"
-    if "://" not in marker_dir:
-        os.makedirs(marker_dir, exist_ok=True)
-    if finish:
+    marker_dir, closed = f"{work_dir}/end_marker", f"{work_dir}/finished_input"
+    make_folder(spark, marker_dir)
+
+    def run() -> None:
+        (window_counts_query(spark, source, marker_dir, max_files=max_files).writeStream.outputMode("append")
+         .format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint").option("path", f"{work_dir}/out")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    files = spark.read.schema(CONNECTION_SCHEMA).parquet(source).inputFiles()
+    if path_exists(spark, f"{closed}/_SUCCESS"):
+        new = set(files) - {r["file"] for r in spark.read.parquet(closed).collect()}
+        if new:
+            raise ValueError(f"the window counts in {work_dir} are finished; {len(new)} new input files can't be added")
+    else:
+        run()
+        if not finish:
+            return f"{work_dir}/out"
+        spark.createDataFrame([(f,) for f in files], "file string").write.mode("append").parquet(closed)
+    if not glob_paths(spark, f"{marker_dir}/*.parquet"):
         write_end_marker(spark, CONNECTION_SCHEMA, marker_dir)
-    q = (window_counts_query(spark, source, marker_dir).writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", f"{work_dir}/checkpoint").option("path", f"{work_dir}/out")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run()  # also completes a closing run that broke off
     return f"{work_dir}/out"
 
 
@@ -106,7 +118,7 @@ def read_validation(spark: SparkSession, paths: dict) -> DataFrame:
     cols = ["conn_id", "received_at", "status", "reason", "label_int"]
     parts = []
     for key in ("clean", "quarantine"):
-        if _exists(spark, paths[key]):
+        if path_exists(spark, paths[key]):
             parts.append(spark.read.parquet(paths[key]).select(*cols))
     out = parts[0]
     for p in parts[1:]:
@@ -114,22 +126,15 @@ def read_validation(spark: SparkSession, paths: dict) -> DataFrame:
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 # ------------------------------------------------------------------ scoring
 
 def run_scoring(spark: SparkSession, source: str, model_path: str, roles: Roles, work_dir: str,
-                max_files: int | None = None, redelivery_days: int = 5) -> str:
+                max_files: int | None = None) -> str:
     """Score the first delivery of every arriving conn_id with a saved pipeline.
 
-    Within a micro-batch the earliest received_at per conn_id is kept; ids
-    already seen in earlier batches (scored or skipped) are removed with an
-    anti-join against the ``seen`` table, pruned to the received dates that
-    a re-delivery can come from. Rows with a missing continuous feature are
+    Within a micro-batch the earliest received_at per conn_id is kept; ids of
+    all earlier batches (scored or skipped) are removed with an anti-join
+    against the ``seen`` table, however long ago they came. Rows with a missing continuous feature are
     recorded as seen but not scored. Output and ``seen`` rows are written per
     batch_id with overwrite, so replays are idempotent.
     """
@@ -137,22 +142,13 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, roles: Roles,
     out, seen = f"{work_dir}/scores", f"{work_dir}/seen"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("received_at")
-        first = prep.latest_first(batch)
-        first = first.withColumn("received_date", day).persist()
+        new = prep.latest_first(batch)
+        if path_exists(spark, seen):
+            new = new.join(spark.read.parquet(seen).where(F.col("batch_id") != batch_id).select("conn_id"),
+                           "conn_id", "left_anti")
+        new = new.persist()
         try:
-            bounds = first.agg(F.min("received_date"), F.max("received_date")).first()
-            if bounds[0] is None:
-                return
-            new = first
-            if _exists(spark, seen):
-                lo = F.date_sub(F.lit(bounds[0]), redelivery_days)
-                prior = (spark.read.parquet(seen)
-                         .where((F.col("batch_id") != batch_id) & (F.col("received_date") >= lo))
-                         .select("conn_id"))
-                new = first.join(prior, "conn_id", "left_anti")
-            new = new.persist()
-            new.select("conn_id", "received_date", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
+            new.select("conn_id", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen)
             scorable = new.where(~prep.any_missing(new, roles.continuous))
             scored = model.transform(scorable).select(
@@ -160,9 +156,8 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, roles: Roles,
                 F.col("prediction").cast("int").alias("prediction"), F.lit(batch_id).alias("batch_id"))
             scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("batch_id").parquet(out)
-            new.unpersist()
         finally:
-            first.unpersist()
+            new.unpersist()
 
     q = (stream_table(spark, source, "eval_connections", max_files).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
@@ -177,13 +172,13 @@ def _entering_state(spark: SparkSession, state: str, snapshots: str, batch_id: i
     the newest snapshot taken before it plus the per-batch rows after that."""
     parts = []
     base = -1
-    if _exists(spark, snapshots):
+    if path_exists(spark, snapshots):
         snaps = spark.read.parquet(snapshots).where(F.col("batch_id") < batch_id)
         newest = snaps.agg(F.max("batch_id")).first()[0]
         if newest is not None:
             base = newest
             parts.append(snaps.where(F.col("batch_id") == newest).select("log_id", "hdr", "batch_id"))
-    if _exists(spark, state):
+    if path_exists(spark, state):
         parts.append(spark.read.parquet(state).where((F.col("batch_id") > base) & (F.col("batch_id") < batch_id))
                      .select("log_id", "hdr", "batch_id"))
     if not parts:

@@ -1,27 +1,45 @@
 """Current-state reductions: batch order and replays must not matter."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
-from benchlab.operators.current import current_metrics, merge_connection_batch, upsert_view
+from benchlab.operators.current import current_metrics
+from benchlab.plans.capture import connections_current_state
+from benchlab.plans.metric_tables import metrics_current
 from benchlab.sources.tables import read_table
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in upsert_view(df).collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def _batches(spark, small, name, *key):
+    """Three tables folders that hold a third of the deliveries each."""
+    table = read_table(spark, small, name)
+    root = tempfile.mkdtemp(prefix="batches-")
+    for i in range(3):
+        table.where(F.abs(F.hash(*key)) % 3 == i).write.parquet(f"{root}/{i}/{name}.parquet")
+    return [f"{root}/{i}" for i in range(3)]
+
 
+def test_connections_merge_is_independent_of_batches_and_replays(spark, small):
+    once = _rows(connections_current_state(spark, small))
+    parts = _batches(spark, small, "connections", "conn_id", "received_at")
+    state = tempfile.mkdtemp(prefix="state-")
+    for part in [parts[2], parts[0], parts[1], parts[0]]:
+        got = connections_current_state(spark, part, state)
+    assert _rows(got) == once
 
-def test_merge_is_independent_of_batches_and_replays(spark, small):
-    conn = read_table(spark, small, "connections")
-    once = merge_connection_batch(None, conn)
-    parts = [conn.where(F.abs(F.hash("conn_id", "received_at")) % 3 == i) for i in range(3)]
-    state = None
-    for p in parts:
-        # Materialise each merged state, as a table written between batches would be.
-        merged = merge_connection_batch(state, p)
-        state = spark.createDataFrame(merged.collect(), merged.schema)
-    replayed = merge_connection_batch(state, parts[1])
-    assert _rows(state) == _rows(once)
-    assert _rows(replayed) == _rows(once)
+
+def test_metrics_merge_is_independent_of_batches_and_replays(spark, small):
+    once = _rows(metrics_current(spark, small))
+    parts = _batches(spark, small, "run_metrics", "experiment_id", "seed", "metric", "recorded_at")
+    state = tempfile.mkdtemp(prefix="state-")
+    for part in [*parts, parts[0]]:
+        got = metrics_current(spark, part, state)
+    assert _rows(got) == once
+    assert once == _rows(current_metrics(read_table(spark, small, "run_metrics")))
 
 
 def test_current_metrics_keep_a_late_null(spark):
@@ -31,18 +49,3 @@ def test_current_metrics_keep_a_late_null(spark):
     df = df.withColumn("recorded_at", F.to_timestamp("t")).drop("t")
     got = sorted((r["seed"], r["value"], r["versions"]) for r in current_metrics(df).collect())
     assert got == [(5, None, 2), (6, 0.7, 1)]
-
-
-def test_metric_merge_matches_one_pass_and_ignores_replays(spark, small):
-    from benchlab.operators.current import merge_metric_batch, metric_state_view
-    rm = read_table(spark, small, "run_metrics")
-    once = sorted(tuple(r) for r in current_metrics(rm).select(
-        "experiment_id", "seed", "model", "metric", "value", "recorded_at", "versions").collect())
-    parts = [rm.where(F.abs(F.hash("experiment_id", "seed", "metric", "recorded_at")) % 3 == i) for i in range(3)]
-    state = None
-    for p in parts + [parts[0]]:
-        # Materialise each merged state, as a table written between batches would be.
-        merged = merge_metric_batch(state, p)
-        state = spark.createDataFrame(merged.collect(), merged.schema)
-    got = sorted(tuple(r) for r in metric_state_view(state).collect())
-    assert got == once

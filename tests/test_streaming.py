@@ -84,3 +84,66 @@ def test_window_counts_over_several_files_equal_one_pass(spark, small):
     parts = spark.read.parquet(jobs.run_window_counts(spark, f"{src}/part*/*.parquet", many))
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in parts.collect())
     assert whole.count() > 0
+
+
+def _arriving_tables(spark, small, name, parts):
+    """Folders that show the first 1, 2, ... files of a table, for functions that take a tables folder."""
+    import os
+    root = tempfile.mkdtemp(prefix="arriving-")
+    _split_into_files(read_table(spark, small, name), f"{root}/files", parts, ["received_at", "conn_id"])
+    folders = []
+    for n in range(1, parts + 1):
+        folder = f"{root}/after{n}"
+        os.makedirs(f"{folder}/{name}.parquet")
+        for i in range(1, n + 1):
+            source = f"{root}/files/part{i:02d}"
+            file = next(f for f in os.listdir(source) if f.endswith(".parquet"))
+            os.link(f"{source}/{file}", f"{folder}/{name}.parquet/{i:02d}.parquet")
+        for other in ("connections", "schema_lines"):
+            if other != name:
+                os.symlink(f"{small}/{other}.parquet", f"{folder}/{other}.parquet")
+        folders.append(folder)
+    return folders
+
+
+def test_window_counts_restart_through_the_job(spark, small):
+    import pytest
+
+    from benchlab.plans.streams import windowed_connection_counts
+    src = tempfile.mkdtemp(prefix="wjsrc-")
+    work = tempfile.mkdtemp(prefix="wjwork-")
+    conn = read_table(spark, small, "connections")
+    _split_into_files(conn, src, 4, ["received_at", "conn_id"])
+    jobs.run_window_counts(spark, f"{src}/part0[12]/*.parquet", work, finish=False, max_files=1)
+    jobs.run_window_counts(spark, f"{src}/part0[123]/*.parquet", work, finish=False, max_files=1)
+    out = spark.read.parquet(jobs.run_window_counts(spark, f"{src}/part0[123]/*.parquet", work, max_files=1))
+    rows = sorted(tuple(r) for r in out.collect())
+    first = conn.join(spark.read.parquet(f"{src}/part04").select("conn_id", "received_at"), ["conn_id", "received_at"], "left_anti")
+    on_time = first.where("unix_micros(received_at) - unix_micros(ts) <= 7200000000")
+    assert sum(r[2] for r in rows) == on_time.select("conn_id").distinct().count()
+    # Calling it again changes nothing; new files after the end are refused.
+    jobs.run_window_counts(spark, f"{src}/part0[123]/*.parquet", work)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect()) == rows
+    with pytest.raises(ValueError, match="finished"):
+        jobs.run_window_counts(spark, f"{src}/part*/*.parquet", work)
+    whole = windowed_connection_counts(spark, small)
+    assert whole.agg(F.sum("n")).first()[0] == conn.where(
+        "unix_micros(received_at) - unix_micros(ts) <= 7200000000").select("conn_id").distinct().count()
+
+
+def test_scores_restart_through_the_job_with_late_redelivery(spark, small):
+    import os
+
+    from benchlab.plans.streams import streamed_scores
+    before, after = _arriving_tables(spark, small, "eval_connections", 2)
+    late = (read_table(spark, before, "eval_connections").limit(20)
+            .withColumn("received_at", F.expr("received_at + interval 10 days")))
+    extra = tempfile.mkdtemp(prefix="late-") + "/x"
+    late.coalesce(1).write.parquet(extra)
+    file = next(f for f in os.listdir(extra) if f.endswith(".parquet"))
+    os.link(f"{extra}/{file}", f"{after}/eval_connections.parquet/late.parquet")
+    work = tempfile.mkdtemp(prefix="scorejob-")
+    streamed_scores(spark, before, work, max_files=1)
+    got = streamed_scores(spark, after, work, max_files=1)
+    assert got.count() == got.select("conn_id").distinct().count()
+    assert got.count() > streamed_scores(spark, before).count()
