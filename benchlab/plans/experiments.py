@@ -14,6 +14,8 @@ over its seeds overstate significance.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,10 @@ from benchlab.sources.sidecar import dtype_roles, SYMBOLIC
 from benchlab.sources.tables import FEATURES, read_table
 
 RUN_KEYS = ["seed", "model", "split"]
+# Seeds that are encoded, fitted or scored at once; each keeps its encoded rows cached meanwhile.
+PARALLEL_SEEDS = 4
+# Fits take turns, so that a fit's time doesn't depend on the other seeds' fits.
+_FIT_TURN = threading.Lock()
 NAMES = {"accuracy": "accuracy", "roc_auc": "roc_auc", "weighted_precision": "precision",
          "weighted_recall": "recall", "weighted_f1": "f1"}
 
@@ -62,7 +68,11 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
     train = run.train.persist(StorageLevel.MEMORY_AND_DISK)
     test = run.test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr, dt = in_parallel(lambda est: mx.timed_fit(est, train), [mx.logistic(), mx.tree()], 2)
+        fits = []
+        for estimator in (mx.logistic(), mx.tree()):
+            with _FIT_TURN:
+                fits.append(mx.timed_fit(estimator, train))
+        lr, dt = fits
         scored = None
         for name, fitted in (("LR", lr), ("DT", dt)):
             for side, data in (("train", train), ("test", test)):
@@ -70,7 +80,10 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
                     F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(name).alias("model"),
                     F.lit(side).alias("split"), "*")
                 scored = s if scored is None else scored.unionByName(s)
+        # Scored once, read by the confusion table and the ranking.
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         metrics = [tuple(r) for r in metrics_long(scored).collect()]
+        scored.unpersist()
     finally:
         train.unpersist()
         test.unpersist()
@@ -86,7 +99,7 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
 
 
 def repeated_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base_seed: int = 296,
-                     n_seeds: int = 10, parallel: int = 10) -> dict:
+                     n_seeds: int = 10, parallel: int = PARALLEL_SEEDS) -> dict:
     """Run the main experiment and write its outputs under ``out_dir``.
 
     Returns the paths of the metrics table, coefficients, tree shapes and
@@ -102,7 +115,7 @@ def _check_seeds(base_seed: int, n_seeds: int) -> None:
 
 
 def repeated_holdout_on(spark: SparkSession, p: Prepared, out_dir: str | None = None, base_seed: int = 296,
-                        n_seeds: int = 10, parallel: int = 10) -> dict:
+                        n_seeds: int = 10, parallel: int = PARALLEL_SEEDS) -> dict:
     """The main experiment on an already prepared capture (see ``prepare_capture``)."""
     _check_seeds(base_seed, n_seeds)
     out = (out_dir or scratch_path(spark, "holdout")).rstrip("/")

@@ -37,10 +37,17 @@ def metrics_current(spark: SparkSession, tables_dir: str, state_dir: str | None
 TRAIN_METRICS = [m.replace("test_", "train_") for m in sm.TEST_METRICS]
 
 
-def training_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """LR against DT on the training metrics, per experiment: unrounded means and
-    deviations over all seeds, and both paired tests over the seeds they share."""
+    deviations over all seeds, and both paired tests over the seeds they share.
+
+    Also writes the model-by-metric table of means and the radar-chart data of
+    the training metrics to ``means`` and ``radar`` under ``out_dir``.
+    """
     values = current_metric_values(_metrics(spark, tables_dir), TRAIN_METRICS)
+    out = out_dir or scratch_path(spark, "training-comparison")
+    sm.metric_mean_pivot(values, TRAIN_METRICS).write.parquet(f"{out}/means")
+    sm.radar_profile(values).write.parquet(f"{out}/radar")
     return cmp.compare_models(values, TRAIN_METRICS, places=None).select(
         "experiment_id", "metric", "n", "lr_mean", "lr_std", "dt_mean", "dt_std", "t", "t_p", "w", "w_p", "significant")
 
