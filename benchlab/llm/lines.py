@@ -37,10 +37,11 @@ def line_bitmaps(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_c
     ``dropped`` maps word w to 64 bits, where bit b stands for line 64 * w + b
     and words without a dropped line are left out. Keys shorter than
     ``min_chars`` code points are never dropped. With ``keep_first`` the key's
-    first line, by document and position, stays. Null doc_ids and other columns
-    are ignored; an empty table gives an empty result.
+    first line, by document and position, stays. Repeated rows count as one
+    document and lose the same lines. Rows without a doc_id lose none; other
+    columns are ignored; an empty table gives an empty result.
     """
-    each = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
+    each = docs.where("doc_id is not null").select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
     key = line_key(F.col("line"))
     # Two independent hashes: 128 bits stand for the key.
     lines = saved(spark, each.where(F.char_length(key) >= min_chars).select(
@@ -57,7 +58,7 @@ def line_bitmaps(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_c
         firsts = (found.where("doc_id = first_doc").groupBy("k1", "k2").agg(F.min("line_no").alias("first_line")))
         found = found.join(firsts, ["k1", "k2"]).where("doc_id <> first_doc or line_no <> first_line")
     words = (found.groupBy("doc_id", F.expr(f"line_no div {WORD_BITS}").cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, line_no % {WORD_BITS})")).alias("bits"), F.count("*").alias("n")))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, line_no % {WORD_BITS})")).alias("bits")).withColumn("n", F.bit_count("bits")))
     return words.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"), F.sum("n").alias("n_dropped"))
 

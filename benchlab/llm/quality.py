@@ -111,24 +111,30 @@ def judge_documents(spark: SparkSession, docs: DataFrame, host: str = "source")
     kept). Words are separated by ASCII white space. ``base_failed``: fewer than
     MIN_WORDS words, or over REPEAT_PERCENT of the words in repeated windows.
     Null texts have no words and fail. Documents without a host have no
-    boilerplate. Other columns are ignored; an empty table gives an empty result.
+    boilerplate. Repeated rows are judged one by one, alike. Other columns are
+    ignored; an empty table gives an empty result.
     """
-    measured = saved(spark, _measured(docs.select("doc_id", "text", F.col(host).cast("string").alias("host"))), "measured")
+    measured = saved(spark, _measured(docs.select("doc_id", "text", F.col(host).cast("string").alias("host")))
+                     .withColumn("row", F.monotonically_increasing_id()), "measured")
     common = saved(spark, boilerplate_lines(measured), "boilerplate")
-    lost = (measured.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
-            .select("doc_id", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
-            .join(common, ["host", "line"]).groupBy("doc_id")
+    lost = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
+            .select("row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
+            .join(common, ["host", "line"]).groupBy("row")
             .agg(F.sum("words").alias("n_lost_words"), F.collect_list("line").alias("boilerplate")))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * REPEAT_PERCENT)
     depleted = F.col("n_lost_words") * 100 > F.col("n_words") * MAX_LOST_PERCENT
-    return (measured.drop("text_hash", "lines", "line_words").join(lost, "doc_id", "left")
+    return (measured.drop("text_hash", "lines", "line_words").join(lost, "row", "left").drop("row")
             .withColumn("n_lost_words", F.coalesce("n_lost_words", F.lit(0)))
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, host: str = "source") -> DataFrame:
-    """The kept documents, all columns, with boilerplate lines removed from their texts."""
-    verdicts = judge_documents(spark, docs, host).where("kept").select(F.col("doc_id").alias("_doc"), "boilerplate")
+    """The kept documents, all columns, with boilerplate lines removed from their texts.
+
+    Repeated rows stay repeated. Rows without a doc_id can't be told apart and are left out.
+    """
+    verdicts = (judge_documents(spark, docs, host).where("kept").select(F.col("doc_id").alias("_doc"), "boilerplate")
+                .dropDuplicates(["_doc"]))
 
     def strip(batch: pa.RecordBatch) -> pa.RecordBatch:
         at = batch.schema.get_field_index("text")

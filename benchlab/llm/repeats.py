@@ -15,7 +15,7 @@ is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -286,20 +286,24 @@ def _keep(text: bytes, at: np.ndarray, size: np.ndarray) -> tuple[bytes, int, in
     return left, int((end - start).sum()), len(start)
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that occurs more than once.
 
     Texts are compared as UTF-8, within and across documents; overlapping
     occurrences count, and all occurrences go. Returns one row per document:
-    (doc_id, kept binary, n_bytes, n_removed, n_spans), where n_spans counts
-    the maximal removed runs. Null texts count as empty; only doc_id and text
-    are read, and an empty table gives an empty result. doc_id must be unique.
+    (doc_id, kept binary, n_bytes, n_removed, n_spans) and the columns named in
+    ``carry``, where n_spans counts the maximal removed runs. Null texts count as
+    empty. A repeated row is one more occurrence of its whole text. Rows without
+    a doc_id are neither searched nor changed. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    spans = repeated_stretches(spark, docs, length).groupBy("doc_id").agg(
+    spans = repeated_stretches(spark, docs.where("doc_id is not null"), length).groupBy("doc_id").agg(
         F.collect_list("at").alias("at"), F.collect_list("size").alias("size"))
-    joined = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(spans, "doc_id", "left")
+    joined = (docs.select("doc_id", F.col("text").cast("binary").alias("text"), *[F.col(c).alias(f"_{c}") for c in carry])
+              .join(spans, "doc_id", "left"))
+    carried = [docs.schema[c] for c in carry]
 
     def cut(batch: pa.RecordBatch) -> dict:
         out = []
@@ -311,7 +315,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) -> D
                 out.append((text, 0, 0, len(text)))
         kept, removed, runs, total = zip(*out)
         return {"doc_id": batch.column(0), "kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(total, pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64())}
+                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
+                **{c: batch.column(4 + i) for i, c in enumerate(carry)}}
 
-    return per_batch(joined.select("doc_id", "text", "at", "size"), cut,
-                     "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    return per_batch(joined.select("doc_id", "text", "at", "size", *[f"_{c}" for c in carry]), cut,
+                     "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+                     + "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in carried))

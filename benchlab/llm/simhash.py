@@ -215,8 +215,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
 
     Returns (doc_id, fp, component_id) for every document; component_id is the
     smallest doc_id of the group. Null and empty texts share the fingerprint 0
-    and are linked like any other. Only doc_id and text are read, so further
-    columns are ignored; an empty table gives an empty result.
+    and are linked like any other. Repeated rows stay repeated; rows without a
+    doc_id are grouped but never name a group. Only doc_id and text are read, so
+    further columns are ignored; an empty table gives an empty result.
     """
     marked = saved(spark, fingerprints(docs, shingle_words), "fingerprints")
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))

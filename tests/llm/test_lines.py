@@ -40,6 +40,14 @@ def test_no_python_on_the_way(spark):
     assert "Python" not in plan and "InArrow" not in plan
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    docs = spark.createDataFrame([(1, "menu\na"), (1, "menu\na"), (2, "menu"), (3, "a\nb"), (None, "menu\nb")],
+                                 "doc_id long, text string")
+    got = lines.apply_bitmaps(docs, lines.line_bitmaps(spark, docs, 2)).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_dropped) for r in got) == [
+        (0, "menu\nb", 0), (1, "", 2), (1, "", 2), (2, "", 1), (3, "b", 1)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.apply_bitmaps(docs, lines.line_bitmaps(spark, docs)).count() == 0

@@ -46,6 +46,18 @@ def test_boilerplate(spark, monkeypatch):
     assert got[0] == own(0, 40) and got[21] == rows[7][1] and got[35] == own(30, 25)
 
 
+def test_repeated_rows_and_missing_ids(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_LINE_DOCS", 2)
+    own = {i: " ".join(f"w{i}x{j}" for j in range(30)) for i in range(4)}
+    rows = [(i, f"{own[i]}\nmenu", "a") for i in (0, 0, 1, 2, 3)] + [(None, own[0], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality.judge_documents(spark, docs).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.n_lost_words) for r in judged) == [
+        (False, 0, 1), (False, 0, 1), (False, 1, 1), (False, 2, 1), (False, 3, 1), (True, 0, 0)]
+    got = sorted((r.doc_id, r.text) for r in quality.clean_documents(spark, docs).collect())
+    assert got == [(i, own[i]) for i in (0, 0, 1, 2, 3)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.judge_documents(spark, docs).count() == 0 and quality.clean_documents(spark, docs).count() == 0

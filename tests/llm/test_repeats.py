@@ -50,6 +50,15 @@ def test_same_as_brute_force(spark, monkeypatch, group_rows):
     assert got == brute_force(texts, 200)
 
 
+def test_repeated_rows_missing_ids_and_carried_columns(spark):
+    texts = {1: "a" + "".join(map(str, range(200))), 2: "b" + "".join(map(str, range(500, 700))), 3: "short"}
+    rows = [(1, texts[1], 5), (1, texts[1], 5), (2, texts[2], None), (3, texts[3], 6), (3, texts[3], 6), (None, texts[2], 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size int")
+    got = repeats.remove_repeats(spark, docs, 200, carry=["size"]).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode(), r.size or 0) for r in got) == sorted([
+        (1, "", 5), (1, "", 5), (2, texts[2], 0), (3, "short", 6), (3, "short", 6), (0, texts[2], 7)])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(spark, docs).count() == 0

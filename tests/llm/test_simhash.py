@@ -68,5 +68,12 @@ def test_tree_finds_every_link():
     assert [tree.root(i) for i in range(len(fps))] == [plain.root(i) for i in range(len(fps))]
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    docs = spark.createDataFrame([(7, "one two"), (7, "one two"), (None, "one two"), (None, "three"), (8, "ONE two")],
+                                 "doc_id long, text string")
+    got = [(r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicate_groups(spark, docs).collect()]
+    assert sorted(got) == [(0, 0), (0, 7), (7, 7), (7, 7), (8, 7)]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
