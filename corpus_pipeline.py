@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_dir) and works on all that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``. The first
+leaves out rows without a doc_id, and near dedup keeps one of repeated rows.
 """
 
 from __future__ import annotations
@@ -34,15 +35,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
     groups = simhash.near_duplicate_groups(spark, docs, shingle_words=4, most=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id").select(*COLUMNS)
+    first = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
 
 
 def repeated_string_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without strings of 200 bytes that occur more than once. Characters
     of which only some bytes are left are dropped."""
-    kept = repeats.remove_repeats(spark, docs, length=200).select("doc_id", F.col("kept").alias("_kept"))
-    text = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _counted(docs.drop("text").join(kept, "doc_id").withColumn("text", text))
+    kept = repeats.remove_repeats(spark, docs, length=200, carry=["lang", "source"])
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return _counted(kept.withColumn("text", text))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
