@@ -127,11 +127,11 @@ def binned_roc_auc(scored: DataFrame, by: Sequence[str], score: str = "score", l
 
     Scores are cut at approximate quantiles; each bin's rows are treated as
     tied, which is the trapezoid between the bin's corner points. Only bin
-    totals are windowed, so the cost is one aggregate over the rows.
+    totals are windowed; rows are combined per bin before the shuffle.
     """
-    counts = score_class_counts(scored.where(F.col(score).isNotNull()), by, score, label)
-    binned = assign_buckets(counts, by, score, bins, out="__bin", min_group=0)
-    totals = binned.groupBy(*by, "__bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    rows = scored.where(F.col(score).isNotNull()).select(*by, score, label)
+    binned = assign_buckets(rows, by, score, bins, out="__bin", min_group=0)
+    totals = score_class_counts(binned, by, "__bin", label)
     ranks = cumulative_below(totals, by, "__bin", ["neg"], buckets=8, min_group=10 ** 9)
     agg = ranks.groupBy(*by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),

@@ -12,27 +12,21 @@ from benchlab.functions.text import norm_category
 
 
 def feature_profile(current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Null, NaN and negative counts, range, mean and population std per feature,
-    all in one aggregate, then unpivoted to one row per feature."""
-    aggs = [F.count("*").alias("__rows")]
-    for i, c in enumerate(features):
-        x = F.col(c).cast("double")
-        ok = F.when(~F.isnan(x), x)
-        aggs += [F.sum(F.col(c).isNull().cast("int")).alias(f"nu{i}"),
-                 F.sum(F.isnan(x).cast("int")).alias(f"na{i}"),
-                 F.sum((ok < 0).cast("int")).alias(f"ng{i}"),
-                 F.min(ok).alias(f"mi{i}"), F.max(ok).alias(f"ma{i}"),
-                 F.avg(ok).alias(f"me{i}"), F.stddev_pop(ok).alias(f"sd{i}")]
-    one = current.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"nu{i}").alias("n_null"), F.col(f"na{i}").alias("n_nan"),
-                        F.col(f"ng{i}").alias("n_negative"), F.col(f"mi{i}").alias("min"),
-                        F.col(f"ma{i}").alias("max"), F.col(f"me{i}").alias("mean"), F.col(f"sd{i}").alias("std_pop"))
-               for i, c in enumerate(features)]
-    return one.select(F.col("__rows").alias("n_rows"), F.explode(F.array(*structs)).alias("f")).select(
-        "f.feature", F.col("n_rows").cast("bigint"), F.coalesce("f.n_null", F.lit(0)).cast("bigint").alias("n_null"),
-        F.coalesce("f.n_nan", F.lit(0)).cast("bigint").alias("n_nan"),
-        F.coalesce("f.n_negative", F.lit(0)).cast("bigint").alias("n_negative"),
-        "f.min", "f.max", "f.mean", "f.std_pop")
+    """Null, NaN and negative counts, range, mean and population std per feature.
+
+    Rows are unpivoted and combined per feature before the shuffle; a feature
+    without any row has zero counts.
+    """
+    x = F.col("x")
+    ok = F.when(~F.isnan(x), x)
+    each = current.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features])).alias("f")).select("f.*")
+    stats = each.groupBy("feature").agg(
+        F.count("*").alias("n_rows"), F.count_if(x.isNull()).alias("n_null"), F.count_if(F.isnan(x)).alias("n_nan"),
+        F.count_if(ok < 0).alias("n_negative"), F.min(ok).alias("min"), F.max(ok).alias("max"), F.avg(ok).alias("mean"),
+        F.stddev_pop(ok).alias("std_pop"))
+    names = current.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    return names.join(stats, "feature", "left").fillna(0, ["n_rows", "n_null", "n_nan", "n_negative"])
 
 
 def conflicting_duplicates(labelled: DataFrame, features: Sequence[str], label: str = "label_int") -> DataFrame:

@@ -39,8 +39,11 @@ def assign_buckets(df: DataFrame, by: Sequence[str], key: str, buckets: int = DE
     if not by:
         raise ValueError("assign_buckets needs at least one grouping column")
     accuracy = max(10000, buckets * 10)
-    large = df.groupBy(*by).agg(F.count("*").alias("__n")).where(F.col("__n") > min_group).select(*by)
-    bounds = (df.join(large, by, "left_semi").groupBy(*by)
+    split = df
+    if min_group > 0:
+        large = df.groupBy(*by).agg(F.count("*").alias("__n")).where(F.col("__n") > min_group).select(*by)
+        split = df.join(large, by, "left_semi")
+    bounds = (split.groupBy(*by)
               .agg(F.percentile_approx(F.col(key).cast("double"), _quantile_probs(buckets), accuracy)
                    .alias("__bounds")))
     steps = max(buckets - 1, 1).bit_length()

@@ -107,32 +107,27 @@ def validated_rows(spark: SparkSession, tables_dir: str, strict: bool = True) ->
 
 
 def ingest_connections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
-    """Validate the capture, write valid rows to ``<out>/clean`` and the rest with
-    their reason to ``<out>/quarantine``; return the paths and counts per reason."""
+    """Validate the capture and write every row once, to ``<out>/rows``.
+
+    The table is partitioned by status: valid rows, and quarantined ones with
+    their reason. Row counts per status and reason go to ``<out>/counts``.
+    Returns both paths.
+    """
     out = out_dir or scratch_path(spark, "ingest")
     conn = read_table(spark, tables_dir, "connections", strict=True)
-    roles = load_roles(spark, tables_dir)
-    checked = prep.validate_connections(conn, roles)
-    clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
-    checked.where(F.col("status") == "valid").drop("status", "reason").write.mode("errorifexists").parquet(clean_path)
-    checked.where(F.col("status") == "quarantined").drop("label_int").write.mode("errorifexists").parquet(
-        quarantine_path)
-    counts = {r["reason"] or "valid": r["n"] for r in
-              spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count("*").alias("n")).collect()}
-    counts["valid"] = spark.read.parquet(clean_path).count()
-    return {"clean": clean_path, "quarantine": quarantine_path, "counts": counts}
+    checked = prep.validate_connections(conn, load_roles(spark, tables_dir))
+    paths = {"rows": f"{out}/rows", "counts": f"{out}/counts"}
+    checked.write.mode("errorifexists").partitionBy("status").parquet(paths["rows"])
+    written = spark.read.schema(checked.schema).parquet(paths["rows"])
+    written.groupBy("status", "reason").agg(F.count("*").alias("n")).write.mode("errorifexists").parquet(paths["counts"])
+    return paths
 
 
 def ingested_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the ingestion and returns both written tables as one per-row result."""
-    res = ingest_connections(spark, tables_dir)
-    clean = spark.read.parquet(res["clean"]).select(
-        "conn_id", "received_at", F.lit("valid").alias("status"), F.lit(None).cast("string").alias("reason"),
-        "label_int")
-    quarantined = spark.read.parquet(res["quarantine"]).select(
-        "conn_id", "received_at", F.lit("quarantined").alias("status"), "reason",
-        F.lit(None).cast("int").alias("label_int"))
-    return clean.unionByName(quarantined)
+    """Runs the ingestion and returns the written table's verdict on each row."""
+    schema = "conn_id bigint, received_at timestamp, status string, reason string, label_int int"
+    return spark.read.schema(schema).parquet(ingest_connections(spark, tables_dir)["rows"]).select(
+        "conn_id", "received_at", "status", "reason", "label_int")
 
 
 def continuous_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

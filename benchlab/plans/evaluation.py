@@ -81,6 +81,41 @@ def approx_roc_auc_by_run(spark: SparkSession, tables_dir: str, bins: int = 1000
             .select(*BY, F.coalesce("exact", "approx_auc").alias("approx_auc")))
 
 
+# 95% point of the chi-squared distribution with one degree of freedom.
+MCNEMAR_LIMIT = 3.841459
+
+
+def model_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where an LR and a DT run of one seed differ on the same rows, with McNemar's test.
+
+    Rows meet by seed, split and conn_id and are counted per pair of runs at once.
+    """
+    rows = _scored(spark, tables_dir).where("prediction is not null").select(
+        "run_id", "seed", "model", "split", "conn_id", (F.col("prediction") == F.col("label")).alias("right"))
+    lr = rows.where("model = 'LR'").select("seed", "split", "conn_id", F.col("run_id").alias("lr_run_id"), F.col("right").alias("lr"))
+    dt = rows.where("model = 'DT'").select("seed", "split", "conn_id", F.col("run_id").alias("dt_run_id"), F.col("right").alias("dt"))
+    counts = lr.join(dt, ["seed", "split", "conn_id"]).groupBy("lr_run_id", "dt_run_id", "split", "seed").agg(
+        F.count("*").alias("n"), F.count_if(F.expr("lr and dt")).alias("both_right"),
+        F.count_if(F.expr("lr and not dt")).alias("lr_only"), F.count_if(F.expr("dt and not lr")).alias("dt_only"),
+        F.count_if(F.expr("not lr and not dt")).alias("both_wrong"))
+    gap = (F.col("lr_only") - F.col("dt_only")).cast("double")
+    return counts.withColumn("chi2", F.try_divide(gap * gap, F.col("lr_only") + F.col("dt_only"))).withColumn(
+        "significant", F.coalesce(F.col("chi2") > MCNEMAR_LIMIT, F.lit(False)))
+
+
+MODEL_DISAGREEMENTS_SQL = f"""
+WITH p AS (SELECT DISTINCT run_id, seed, model, split, conn_id, label, prediction FROM predictions
+           WHERE prediction IS NOT NULL),
+c AS (SELECT l.run_id AS lr_run_id, d.run_id AS dt_run_id, l.split, l.seed, count(*) AS n,
+             count(*) FILTER (l.prediction = l.label AND d.prediction = d.label) AS both_right,
+             count(*) FILTER (l.prediction = l.label AND d.prediction <> d.label) AS lr_only,
+             count(*) FILTER (l.prediction <> l.label AND d.prediction = d.label) AS dt_only,
+             count(*) FILTER (l.prediction <> l.label AND d.prediction <> d.label) AS both_wrong
+      FROM p l JOIN p d USING (seed, split, conn_id) WHERE l.model = 'LR' AND d.model = 'DT' GROUP BY ALL),
+x AS (SELECT *, (lr_only - dt_only) ** 2 / nullif(lr_only + dt_only, 0)::DOUBLE AS chi2 FROM c)
+SELECT *, coalesce(chi2 > {MCNEMAR_LIMIT}, false) AS significant FROM x
+"""
+
 EVAL_METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc", "hard_auc"]
 
 

@@ -27,7 +27,7 @@ from benchlab.operators import features as fx
 from benchlab.operators import models as mx
 from benchlab.operators import prepare as prep
 from benchlab.operators.reports import block_lines, report_lines, write_report
-from benchlab.plans.modeling import Prepared, encode_seed, in_parallel, prepare
+from benchlab.plans.modeling import Prepared, draw_sides, encode_seed, in_parallel, prepare
 from benchlab.session import ensure_absent, materialize, scratch_path
 from benchlab.sources.sidecar import dtype_roles, SYMBOLIC
 from benchlab.sources.tables import FEATURES, read_table
@@ -152,6 +152,19 @@ def repeated_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"]).select("seed", "model", "metric", "value")
 
 
+def random_split_metrics(spark: SparkSession, tables_dir: str, base_seed: int = 296, n_seeds: int = 10) -> DataFrame:
+    """The main experiment on random 70/30 splits, with the row counts of each seed's two sides."""
+    _check_seeds(base_seed, n_seeds)
+    seeds = range(base_seed, base_seed + n_seeds)
+    p = draw_sides(spark, prepare(spark, tables_dir), seeds)
+    paths = repeated_holdout_on(spark, p, None, base_seed, n_seeds)
+    sizes = p.base.where("complete").agg(F.count("*").alias("n"), *[F.count_if(f"train_{s}").alias(str(s)) for s in seeds]).first()
+    counts = spark.createDataFrame([(s, sizes[str(s)], sizes["n"] - sizes[str(s)]) for s in seeds],
+                                   "seed bigint, n_train bigint, n_test bigint")
+    return spark.read.parquet(paths["metrics"]).join(counts, "seed").select(
+        "seed", "model", "metric", "value", "n_train", "n_test")
+
+
 def single_run(spark: SparkSession, tables_dir: str, seed: int = 296) -> DataFrame:
     """Fit LR and DT on one seed's split and emit the eleven metrics per model plus
     LR's intercept and the tree's depth and node count, as (model, metric, value)."""

@@ -10,7 +10,7 @@ instead of re-running the deduplication.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -38,8 +38,11 @@ class Prepared:
     roles: Roles
     spec: fx.EncodingSpec
     base: DataFrame  # conn_id, features..., label (0/1 int), complete flag; checkpointed
+    drawn: bool = False  # whether base holds a drawn side per seed, as train_<seed>
 
     def split(self, seed: int) -> tuple[DataFrame, DataFrame]:
+        if self.drawn:
+            return self.base.where(f"train_{seed}"), self.base.where(f"not train_{seed}")
         side = split_side(seed, "conn_id")
         return self.base.where(side == "train"), self.base.where(side == "test")
 
@@ -68,6 +71,16 @@ def prepare_capture(spark: SparkSession, conn: DataFrame, roles: Roles) -> Prepa
     return Prepared(roles, spec, base)
 
 
+def draw_sides(spark: SparkSession, p: Prepared, seeds, train_share: float = 0.7) -> Prepared:
+    """Assign each row a random side per seed, independent of its key and of other rows.
+
+    The draws are written, so that both models and any repeated task see the same sides.
+    """
+    # Spark adds the partition number to a seed; the factor keeps the seeds' draws apart.
+    sides = [(F.rand(seed * 1_000_003) < train_share).alias(f"train_{seed}") for seed in seeds]
+    return replace(p, base=materialize(spark, p.base.select("*", *sides), "drawn-sides"), drawn=True)
+
+
 @dataclass
 class SeedRun:
     seed: int
@@ -231,6 +244,26 @@ def logistic_training_fit(spark: SparkSession, tables_dir: str, seeds=SEEDS) ->
     return spark.createDataFrame(in_parallel(one, list(seeds)), "seed bigint, train_accuracy double, train_roc_auc double")
 
 
+def calibration_bins(spark: SparkSession, tables_dir: str, seeds=SEEDS, parallel: int = 4) -> DataFrame:
+    """Predicted against observed attack share of the test rows, in ten probability bins per seed and model."""
+    p = prepare(spark, tables_dir)
+    tenth = sum((F.col("probability") >= b / 10).cast("int") for b in range(1, 10))
+
+    def one(seed: int) -> list[tuple]:
+        run = encode_seed(p, seed)
+        rows = []
+        for name, estimator in (("LR", mx.logistic()), ("DT", mx.tree())):
+            scored = mx.score(mx.timed_fit(estimator, run.train).model, run.test, ["label"])
+            bins = scored.groupBy(tenth.alias("bin")).agg(
+                F.count("*").alias("n"), F.sum("label").alias("n_attack"), F.avg("probability").alias("mean"))
+            rows += [(int(seed), name, r["bin"], r["n"], r["n_attack"], r["mean"], r["n_attack"] / r["n"]) for r in bins.collect()]
+        return rows
+
+    return spark.createDataFrame([r for rows in in_parallel(one, list(seeds), parallel) for r in rows],
+                                 "seed bigint, model string, bin int, n bigint, n_attack bigint, "
+                                 "mean_probability double, attack_share double")
+
+
 # ------------------------------------------------------------------ SQL statements
 
 _SYMBOLIC = ["protocol_type", "service", "flag", "land", "logged_in", "is_host_login", "is_guest_login"]
