@@ -207,7 +207,8 @@ def _given_split_spec(train: DataFrame) -> fx.EncodingSpec:
 
 def encode_given_split(spark: SparkSession, train_capture: DataFrame, test_capture: DataFrame):
     """Clean both captures, learn string-column dictionaries on the training one
-    once, and encode both; the encoded sides are cached for the caller."""
+    once, and encode both. Returns the slots' (slot, feature, level) and the
+    encoded sides, which are cached for the caller."""
     # The two captures are prepared independently, so both jobs run at once.
     train_rows, test_rows = in_parallel(
         lambda pair: materialize(spark, given_split_frame(pair[0]), f"given-{pair[1]}"),
@@ -217,7 +218,7 @@ def encode_given_split(spark: SparkSession, train_capture: DataFrame, test_captu
     keep = ["conn_id", "label", "features"]
     train = encoder.transform(train_rows).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     test = encoder.transform(test_rows).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    return spec, train, test
+    return fx.slot_layout(spec, fx.dictionaries(encoder, spec)), train, test
 
 
 def _table_captures(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -241,7 +242,7 @@ def logistic_variants_on(spark: SparkSession, train_capture: DataFrame, test_cap
     """
     out = (out_dir or scratch_path(spark, "variants")).rstrip("/")
     ensure_absent(out)
-    spec, train, test = encode_given_split(spark, train_capture, test_capture)
+    layout, train, test = encode_given_split(spark, train_capture, test_capture)
     try:
         transforms = {"BASELINE": None, "NORMALISED": fx.normalizer(output_col="vec"),
                       "PCA": fx.pca(5, output_col="vec")}
@@ -279,9 +280,11 @@ def logistic_variants_on(spark: SparkSession, train_capture: DataFrame, test_cap
                      (variant, "model_intercept", float(fitted.model.intercept))]
         result = spark.createDataFrame(rows, "variant string, metric string, value double")
         result.write.mode("errorifexists").parquet(f"{out}/metrics")
-        coef_rows = [(variant, slot, w) for variant, fitted, _ in runs
-                     for slot, w in mx.coefficient_rows(fitted.model)]
-        spark.createDataFrame(coef_rows, "variant string, slot int, weight double") \
+        named = {slot: (feature, level) for slot, feature, level in layout}
+        names = {"BASELINE": named, "NORMALISED": named, "PCA": {}}
+        coef_rows = [(variant, slot, *(("intercept", None) if slot == -1 else names[variant].get(slot, (None, None))), w)
+                     for variant, fitted, _ in runs for slot, w in mx.coefficient_rows(fitted.model)]
+        spark.createDataFrame(coef_rows, "variant string, slot int, feature string, level string, weight double") \
             .write.mode("errorifexists").parquet(f"{out}/coefficients")
         text = []
         for variant, fitted, _ in runs:
@@ -306,6 +309,11 @@ def logistic_variant_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(logistic_variants(spark, tables_dir)["metrics"])
 
 
+def logistic_variant_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every weight of the LR variants with the feature and category level behind its slot."""
+    return spark.read.parquet(logistic_variants(spark, tables_dir)["coefficients"])
+
+
 def tree_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
     """The tree experiment on the training and evaluation capture tables."""
     return tree_holdout_on(spark, *_table_captures(spark, tables_dir), out_dir)
@@ -316,7 +324,7 @@ def tree_holdout_on(spark: SparkSession, train_capture: DataFrame, test_capture:
     """One tree on the training capture, evaluated on the evaluation capture."""
     out = (out_dir or scratch_path(spark, "tree")).rstrip("/")
     ensure_absent(out)
-    spec, train, test = encode_given_split(spark, train_capture, test_capture)
+    layout, train, test = encode_given_split(spark, train_capture, test_capture)
     try:
         fitted = mx.timed_fit(mx.tree(), train)
         scored = mx.score(fitted.model, test, ["conn_id", "label"]).withColumn("g", F.lit(1))

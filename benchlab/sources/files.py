@@ -14,20 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from benchlab.sources.sidecar import Roles, check_names, collect_roles, sidecar_roles
+from benchlab.sources.tables import FEATURE_TYPES
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-             trim: bool = False, null_value: str | None = None) -> DataFrame:
+             trim: bool = False, null_value: str | None = None, strict: bool = False) -> DataFrame:
     """Read headerless CSV into positional columns ``_c0 ... _c<n-1>``.
 
     With ``schema`` no inference pass runs; otherwise types are inferred once.
     ``trim`` strips white space around fields (a ', '-separated file keeps
     leading spaces otherwise) and ``null_value`` names the text read as null.
+    ``strict`` reads quoted fields as written, with doubled quotes and line
+    breaks inside, and fails on a record that doesn't fit the schema.
     """
     reader = spark.read.option("header", "false").option("sep", sep)
     reader = reader.option("ignoreLeadingWhiteSpace", trim).option("ignoreTrailingWhiteSpace", trim)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    if strict:
+        reader = (reader.option("multiLine", True).option("lineSep", "\n").option("escape", '"')
+                  .option("mode", "FAILFAST").option("columnPruning", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -68,6 +74,17 @@ def run_log_scan(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.xxhash64("path").alias("log_id"), "path", "line_no", "line")
 
 
+def typed_capture(spark: SparkSession, csv_path: str, roles: Roles) -> DataFrame:
+    """A headerless CSV capture with the sidecar's names and the features' declared types.
+
+    Empty fields are null and other text comes back as written. Reading fails on
+    a record that doesn't have one field per feature and the label.
+    """
+    types = dict(FEATURE_TYPES)
+    schema = T.StructType([T.StructField(c, types[c]) for c in roles.features] + [T.StructField(roles.label, T.StringType())])
+    return csv_scan(spark, csv_path, schema, null_value="", strict=True)
+
+
 def capture_from_csv(spark: SparkSession, csv_path: str, sidecar_path: str, sep: str = ",", trim: bool = False,
                      null_value: str | None = None, schema: T.StructType | None = None) -> tuple[DataFrame, Roles]:
     """A headerless CSV capture and its sidecar file, shaped like the keyed

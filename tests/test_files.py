@@ -1,5 +1,6 @@
 """CSV and text-file sources: written files read back give the same rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from benchlab.operators import logs as lg
@@ -88,3 +89,18 @@ def test_tree_job_on_csv_train_and_test_files(spark, small, tmp_path):
     got = {r["metric"]: r["value"] for r in spark.read.parquet(paths["metrics"]).collect()}
     assert set(got) == {"test_accuracy", "test_roc_auc", "runtime_sec", "tree_depth", "num_nodes"}
     assert 0.5 < got["test_accuracy"] <= 1.0
+
+
+def test_typed_capture_keeps_text_and_checks_the_width(spark, tmp_path):
+    from benchlab.sources.files import typed_capture
+    from benchlab.sources.sidecar import Roles
+    roles = Roles(("duration", "service", "serror_rate"), ("service",))
+    # Made-up records with quotes, a comma, a line break and white space inside fields.
+    (tmp_path / "good.csv").write_text('1," a, ""b""\n",NaN, Normal.\n2,,0.5,?\n')
+    rows = [tuple(r) for r in typed_capture(spark, str(tmp_path / "good.csv"), roles).collect()]
+    assert rows[0][:2] == (1, ' a, "b"\n') and rows[0][2] != rows[0][2] and rows[0][3] == " Normal."
+    assert rows[1] == (2, None, 0.5, "?")
+    for line in ("1,a,0.5\n", "1,a,0.5,normal,more\n"):
+        (tmp_path / "bad.csv").write_text(line)
+        with pytest.raises(Exception, match="(?i)malformed"):
+            typed_capture(spark, str(tmp_path / "bad.csv"), roles).collect()

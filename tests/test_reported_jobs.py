@@ -100,3 +100,12 @@ def test_profile_of_an_empty_capture(spark):
     from benchlab.operators.profiles import feature_profile
     rows = feature_profile(spark.createDataFrame([], "a double, b long"), ["a", "b"]).collect()
     assert {(r["feature"], r["n_rows"], r["min"]) for r in rows} == {("a", 0, None), ("b", 0, None)}
+
+
+def test_variant_coefficients_are_named(spark, small):
+    rows = experiments.logistic_variant_coefficients(spark, small).collect()
+    slots = {v: {r["slot"]: (r["feature"], r["level"]) for r in rows if r["variant"] == v} for v in experiments.VARIANTS}
+    assert slots["BASELINE"] == slots["NORMALISED"] and slots["BASELINE"][-1] == ("intercept", None)
+    assert set(slots["PCA"]) == set(range(-1, 5)) and slots["PCA"][0] == (None, None)
+    named = [slots["BASELINE"][i] for i in range(len(slots["BASELINE"]) - 1)]
+    assert len(set(named)) == len(named) and all(feature for feature, _ in named) and ("serror_rate", None) not in named
