@@ -324,7 +324,7 @@ def tree_holdout_on(spark: SparkSession, train_capture: DataFrame, test_capture:
     """One tree on the training capture, evaluated on the evaluation capture."""
     out = (out_dir or scratch_path(spark, "tree")).rstrip("/")
     ensure_absent(out)
-    layout, train, test = encode_given_split(spark, train_capture, test_capture)
+    _, train, test = encode_given_split(spark, train_capture, test_capture)
     try:
         fitted = mx.timed_fit(mx.tree(), train)
         scored = mx.score(fitted.model, test, ["conn_id", "label"]).withColumn("g", F.lit(1))

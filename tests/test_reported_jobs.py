@@ -109,3 +109,22 @@ def test_variant_coefficients_are_named(spark, small):
     assert set(slots["PCA"]) == set(range(-1, 5)) and slots["PCA"][0] == (None, None)
     named = [slots["BASELINE"][i] for i in range(len(slots["BASELINE"]) - 1)]
     assert len(set(named)) == len(named) and all(feature for feature, _ in named) and ("serror_rate", None) not in named
+
+
+def test_score_drift_is_the_greatest_gap_between_shares(spark, small):
+    from benchlab.operators import models as mx
+    from benchlab.operators.prepare import any_missing, current_connections
+    got = {r["model"]: r for r in modeling.score_drifts(spark, small, seeds=(296,)).collect()}
+    p = modeling.prepare(spark, small)
+    run = modeling.encode_seed(p, 296)
+    model, scores = mx.tree().fit(run.train), []
+    for table in ("connections", "eval_connections"):
+        rows = current_connections(read_table(spark, small, table).select("conn_id", "received_at", *p.roles.features))
+        rows = run.encoder.transform(rows.where(~any_missing(rows, p.roles.continuous)))
+        scores.append(np.sort([r["probability"] for r in mx.score(model, rows, ["conn_id"]).collect()]))
+    at = np.concatenate(scores)
+    shares = [np.searchsorted(x, at, side="right") / len(x) for x in scores]
+    assert (got["DT"]["n_base"], got["DT"]["n_eval"]) == tuple(map(len, scores))
+    assert got["DT"]["ks"] == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=1e-12)
+    for r in got.values():
+        assert abs(r["shift"]) <= r["ks"] <= 1 and r["n_base"] == got["DT"]["n_base"]
