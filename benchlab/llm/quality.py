@@ -18,10 +18,8 @@ MIN_WORDS = 20
 REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 # A line is boilerplate when more than this many different documents of its
-# host hold it. Longer lines are prose: copied prose is the business of
-# deduplication, which keeps one copy.
+# host hold it.
 MAX_LINE_DOCS = 100
-MAX_LINE_WORDS = 30
 # A document is depleted when boilerplate makes up more than this share of its words.
 MAX_LOST_PERCENT = 80
 
@@ -66,11 +64,11 @@ def measure(text: bytes) -> tuple[int, int, int, int, int]:
 
 def _lines(text: bytes) -> dict[int, int]:
     """Words by hash of each different normalised line (ASCII lower case, single
-    spaces) that is short enough for boilerplate; repeats in the text add up."""
+    spaces), however long; repeats in the text add up."""
     found: dict[int, int] = {}
     for line in text.lower().split(b"\n"):
         words = line.split()
-        if 0 < len(words) <= MAX_LINE_WORDS:
+        if words:
             key = xxhash.xxh64_intdigest(b" ".join(words))
             found[key] = found.get(key, 0) + len(words)
     return found

@@ -46,6 +46,15 @@ def test_boilerplate(spark, monkeypatch):
     assert got[0] == own(0, 40) and got[21] == rows[7][1] and got[35] == own(30, 25)
 
 
+def test_long_lines_are_boilerplate_too(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_LINE_DOCS", 5)
+    licence = " ".join(f"term{j}" for j in range(200))  # an invented licence, written as one line
+    own = {i: " ".join(f"w{i}x{j}" for j in range(300)) for i in range(8)}
+    rows = [(i, f"{t}\n{licence}", "a") for i, t in own.items()] + [(20, f"{licence}\nthe end", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality.clean_documents(spark, docs).collect()} == own
+
+
 def test_repeated_rows_and_missing_ids(spark, monkeypatch):
     monkeypatch.setattr(quality, "MAX_LINE_DOCS", 2)
     own = {i: " ".join(f"w{i}x{j}" for j in range(30)) for i in range(4)}
