@@ -2,7 +2,8 @@
 
 A line that many different documents of one host share is boilerplate (menus,
 licences, notices). Such lines are removed, and a document of which little is
-left is rejected, as is one that fails the rules on its own text.
+left is rejected, as is one that fails the rules on its own text. Copies of one
+text share lines too: the text of one copy stays whole for deduplication to find.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from benchlab.llm.common import per_batch, saved, utf8
 MIN_WORDS = 20
 REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
-# A line is boilerplate when more than this many different documents of its
-# host hold it.
-MAX_LINE_DOCS = 100
+# A line is boilerplate when more than MAX_LINE_PERCENT of the different documents
+# of its host hold it, and more than MAX_LINE_DOCS, so that small hosts need some too.
+MAX_LINE_PERCENT = 1
+MAX_LINE_DOCS = 10
 # A document is depleted when boilerplate makes up more than this share of its words.
 MAX_LOST_PERCENT = 80
 
@@ -90,15 +92,37 @@ def _measured(docs: DataFrame) -> DataFrame:
                                 "line_words array<bigint>")
 
 
-def boilerplate_lines(measured: DataFrame) -> DataFrame:
-    """(host, line) of the lines that more than MAX_LINE_DOCS different texts of a host hold.
+def boilerplate_lines(spark: SparkSession, measured: DataFrame) -> DataFrame:
+    """(host, line, n_texts) of the lines that more than MAX_LINE_DOCS different texts
+    of a host hold, and more than MAX_LINE_PERCENT of them.
 
     Exact copies of a text count once. Counts are combined before each shuffle,
     so a line or a host with a third of all documents is no hot spot.
     """
-    return (measured.where("host is not null").select("host", "text_hash", F.explode("lines").alias("line"))
-            .distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > MAX_LINE_DOCS)
-            .select("host", "line"))
+    hosted = measured.where("host is not null")
+    sizes = hosted.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("n_host"))
+    # Written before the join, so that it can split a host with very many common lines.
+    common = saved(spark, hosted.select("host", "text_hash", F.explode("lines").alias("line"))
+                   .distinct().groupBy("host", "line").agg(F.count("*").alias("n_texts"))
+                   .where(F.col("n_texts") > MAX_LINE_DOCS), "common-lines")
+    return (common.join(sizes, "host").where(F.col("n_texts") * 100 > F.col("n_host") * MAX_LINE_PERCENT)
+            .select("host", "line", "n_texts"))
+
+
+def _spared_lines(found: DataFrame) -> DataFrame:
+    """(host, text_hash, n_spared, spared): boilerplate lines that one text keeps, and their words.
+
+    A text that is mostly boilerplate may be a copy. Where most texts with a line
+    are of this kind, the one with the smallest hash keeps the line; texts that fail
+    the rules come last. Copies have most lines in common, so the same text keeps
+    nearly all of them.
+    """
+    copies = (found.where("n_found_words * 2 > n_words").select("host", "base_failed", "text_hash", F.explode("found").alias("x"))
+              .select("host", "base_failed", "text_hash", "x.line", "x.words", "x.n_texts").distinct())
+    return (copies.groupBy("host", "line", "n_texts")
+            .agg(F.count("*").alias("n"), F.min(F.struct("base_failed", "text_hash", "words")).alias("first"))
+            .where("n * 2 > n_texts").groupBy("host", F.col("first.text_hash").alias("text_hash"))
+            .agg(F.sum("first.words").alias("n_spared"), F.collect_list("line").alias("spared")))
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame, host: str = "source") -> DataFrame:
@@ -109,21 +133,29 @@ def judge_documents(spark: SparkSession, docs: DataFrame, host: str = "source")
     kept). Words are separated by ASCII white space. ``base_failed``: fewer than
     MIN_WORDS words, or over REPEAT_PERCENT of the words in repeated windows.
     Null texts have no words and fail. Documents without a host have no
-    boilerplate. Repeated rows are judged one by one, alike. Other columns are
+    boilerplate. Of a group of copies, one text loses no line that mostly copies
+    hold. Repeated rows are judged one by one, alike. Other columns are
     ignored; an empty table gives an empty result.
     """
-    measured = saved(spark, _measured(docs.select("doc_id", "text", F.col(host).cast("string").alias("host")))
-                     .withColumn("row", F.monotonically_increasing_id()), "measured")
-    common = saved(spark, boilerplate_lines(measured), "boilerplate")
-    lost = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
-            .select("row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
-            .join(common, ["host", "line"]).groupBy("row")
-            .agg(F.sum("words").alias("n_lost_words"), F.collect_list("line").alias("boilerplate")))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * REPEAT_PERCENT)
+    measured = saved(spark, _measured(docs.select("doc_id", "text", F.col(host).cast("string").alias("host")))
+                     .withColumn("row", F.monotonically_increasing_id()).withColumn("base_failed", failed), "measured")
+    common = saved(spark, boilerplate_lines(spark, measured), "boilerplate")
+    document = ["row", "host", "text_hash", "n_words", "base_failed"]
+    found = saved(spark, measured.select(*document, F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
+                  .select(*document, F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
+                  .join(common, ["host", "line"]).groupBy(*document)
+                  .agg(F.sum("words").alias("n_found_words"), F.collect_list(F.struct("line", "words", "n_texts")).alias("found")),
+                  "found-lines")
+    spared = saved(spark, _spared_lines(found), "spared-lines")
+    lost = (found.join(spared, ["host", "text_hash"], "left")
+            .select("row", (F.col("n_found_words") - F.coalesce("n_spared", F.lit(0))).alias("n_lost_words"),
+                    F.array_except("found.line", F.coalesce("spared", F.array().cast("array<bigint>"))).alias("boilerplate")))
     depleted = F.col("n_lost_words") * 100 > F.col("n_words") * MAX_LOST_PERCENT
-    return (measured.drop("text_hash", "lines", "line_words").join(lost, "row", "left").drop("row")
-            .withColumn("n_lost_words", F.coalesce("n_lost_words", F.lit(0)))
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted))
+    columns = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate"]
+    return (measured.join(lost, "row", "left")
+            .select(*columns, F.coalesce("n_lost_words", F.lit(0)).alias("n_lost_words"), "base_failed")
+            .withColumn("kept", ~F.col("base_failed") & ~depleted))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, host: str = "source") -> DataFrame:

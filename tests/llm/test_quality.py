@@ -55,6 +55,28 @@ def test_long_lines_are_boilerplate_too(spark, monkeypatch):
     assert {r.doc_id: r.text for r in quality.clean_documents(spark, docs).collect()} == own
 
 
+def test_limit_follows_the_host(spark):
+    own = {i: " ".join(f"w{i}x{j}" for j in range(25)) for i in range(1300)}
+    rows = [(i, f"{t}\nmenu" if i < 12 else t, "large") for i, t in own.items()]
+    rows += [(2000 + i, f"{own[i]}\nmenu" if i < 12 else own[i], "small") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lost = {r.doc_id for r in quality.judge_documents(spark, docs).where("n_lost_words > 0").collect()}
+    assert lost == set(range(2000, 2012))
+
+
+def test_one_of_many_near_copies_stays_whole(spark):
+    lines = [" ".join(f"l{k}x{j}" for j in range(8)) for k in range(20)]
+    # Invented copies: each has another word in one or in six of its 20 lines.
+    for changed in (1, 6):
+        copies = {i: "\n".join(f"{x} y{i}" if (k + i) % 20 < changed else x for k, x in enumerate(lines)) for i in range(150)}
+        others = {i: " ".join(f"w{i}x{j}" for j in range(40)) for i in range(200, 400)}
+        docs = spark.createDataFrame([(i, f"{t}\nmenu", "a") for i, t in (copies | others).items()],
+                                     "doc_id long, text string, source string")
+        got = {r.doc_id: r.text for r in quality.clean_documents(spark, docs).collect()}
+        assert {i: got[i] for i in others} == others
+        assert any(got.get(i) == t for i, t in copies.items())
+
+
 def test_repeated_rows_and_missing_ids(spark, monkeypatch):
     monkeypatch.setattr(quality, "MAX_LINE_DOCS", 2)
     own = {i: " ".join(f"w{i}x{j}" for j in range(30)) for i in range(4)}
