@@ -28,8 +28,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the lines that at least 10 documents hold."""
-    return _counted(lines.apply_bitmaps(docs, lines.line_bitmaps(spark, docs, min_docs=10)))
+    """Texts where lines that at least 10 documents hold are left only at their
+    first place, so that one of many copies of a text stays whole."""
+    return _counted(lines.apply_bitmaps(docs, lines.line_bitmaps(spark, docs, min_docs=10, keep_first=True)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
