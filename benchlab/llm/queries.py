@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from benchlab.llm import bpe, language, lines, packing, quality, repeats, simhash, token_files, top_vectors
+from benchlab.llm import (bpe, language, lines, packing, pieces, quality, ranked_search, repeats, simhash, token_files,
+                          top_vectors)
 
 
 def _tokenizer(name: str) -> str:
@@ -78,3 +79,17 @@ def common_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     cleaned = lines.apply_bitmaps(docs, lines.line_bitmaps(spark, docs, min_docs=10, min_chars=1))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of each document's SentencePiece ids and of the text they decode to."""
+    encoded = pieces.encode_documents(_documents(spark, tables_dir), _tokenizer("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best: where its text may have leaked from."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return ranked_search.rank_documents(spark, _documents(spark, tables_dir), items, k=10)
