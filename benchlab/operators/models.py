@@ -1,8 +1,9 @@
 """Model fitting and inspection with Spark ML.
 
 Logistic regression: binomial, elastic net (regularisation 0.01, mix 0.5),
-standardised features, intercept, at most 100 iterations. The tolerance of 1e-8
-brings every weight, not only the objective, close to the minimiser's.
+standardised features, intercept, at most 100 iterations. The default tolerance
+brings every weight, not only the objective, close to the minimiser's; runs that
+only need scores and metrics can stop earlier.
 Decision tree: Gini, depth 5, 32 bins, one row per leaf, no minimum gain.
 Both run their optimisation as distributed aggregations; only coefficients
 and tree nodes (at most 2^(depth+1) - 1) reach the Spark driver.
@@ -11,7 +12,9 @@ and tree nodes (at most 2^(depth+1) - 1) reach the Spark driver.
 from __future__ import annotations
 
 import os
+import threading
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
@@ -26,9 +29,9 @@ TREE_SEED = 42
 
 
 def logistic(features: str = "features", label: str = "label", max_iter: int = 100, reg: float = 0.01,
-             l1_ratio: float = 0.5) -> LogisticRegression:
+             l1_ratio: float = 0.5, tol: float = 1e-8) -> LogisticRegression:
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg,
-                              elasticNetParam=l1_ratio, standardization=True, fitIntercept=True, tol=1e-8,
+                              elasticNetParam=l1_ratio, standardization=True, fitIntercept=True, tol=tol,
                               family="binomial")
 
 
@@ -43,10 +46,41 @@ class Fitted:
     fit_seconds: float
 
 
+class CoreShares:
+    """Lets fits run at the same time as long as each has cores of its own.
+
+    A fit over few partitions leaves most of a cluster idle, so several can
+    overlap without slowing each other down. One that fills the cluster runs
+    alone. Either way a fit's wall-clock time is its own.
+    """
+
+    def __init__(self):
+        self._used = 0
+        self._change = threading.Condition()
+
+    @contextmanager
+    def take(self, wanted: int, total: int):
+        wanted = max(1, min(wanted, total))
+        with self._change:
+            self._change.wait_for(lambda: self._used + wanted <= total)
+            self._used += wanted
+        try:
+            yield
+        finally:
+            with self._change:
+                self._used -= wanted
+                self._change.notify_all()
+
+
+_CORES = CoreShares()
+
+
 def timed_fit(estimator, data: DataFrame) -> Fitted:
-    start = time.perf_counter()
-    model = estimator.fit(data)
-    return Fitted(model, time.perf_counter() - start)
+    """Fit once there are cores for the data's partitions; the wait doesn't count."""
+    with _CORES.take(data.rdd.getNumPartitions(), data.sparkSession.sparkContext.defaultParallelism):
+        start = time.perf_counter()
+        model = estimator.fit(data)
+        return Fitted(model, time.perf_counter() - start)
 
 
 def score(model, data: DataFrame, keep: list[str]) -> DataFrame:

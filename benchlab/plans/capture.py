@@ -292,8 +292,9 @@ def random_split_sides(spark: SparkSession, tables_dir: str, seeds=SEEDS, train_
     scan: one uniform column per seed, then exploded.
     """
     conn = _conn(spark, tables_dir).select("conn_id", "received_at")
+    # Spark adds the partition number to a seed; the factor keeps the seeds' draws apart.
     draws = F.array(*[F.struct(F.lit(int(s)).cast("bigint").alias("seed"),
-                               F.when(F.rand(int(s)) < train_share, "train").otherwise("test").alias("split"))
+                               F.when(F.rand(int(s) * 1_000_003) < train_share, "train").otherwise("test").alias("split"))
                       for s in seeds])
     return conn.select("conn_id", "received_at", F.explode(draws).alias("d")).select(
         "d.seed", "conn_id", "received_at", "d.split")

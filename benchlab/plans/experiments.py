@@ -14,8 +14,6 @@ over its seeds overstate significance.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark import StorageLevel
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +33,8 @@ from benchlab.sources.tables import FEATURES, read_table
 RUN_KEYS = ["seed", "model", "split"]
 # Seeds that are encoded, fitted or scored at once; each keeps its encoded rows cached meanwhile.
 PARALLEL_SEEDS = 4
-# Fits take turns, so that a fit's time doesn't depend on the other seeds' fits.
-_FIT_TURN = threading.Lock()
+# Metrics settle long before the last digits of the weights do.
+TOLERANCE = 1e-6
 NAMES = {"accuracy": "accuracy", "roc_auc": "roc_auc", "weighted_precision": "precision",
          "weighted_recall": "recall", "weighted_f1": "f1"}
 
@@ -68,11 +66,8 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
     train = run.train.persist(StorageLevel.MEMORY_AND_DISK)
     test = run.test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = []
-        for estimator in (mx.logistic(), mx.tree()):
-            with _FIT_TURN:
-                fits.append(mx.timed_fit(estimator, train))
-        lr, dt = fits
+        train.count()  # fills the cache, which the fits' times then leave out
+        lr, dt = in_parallel(lambda e: mx.timed_fit(e, train), [mx.logistic(tol=TOLERANCE), mx.tree()], 2)
         scored = None
         for name, fitted in (("LR", lr), ("DT", dt)):
             for side, data in (("train", train), ("test", test)):
@@ -152,16 +147,20 @@ def repeated_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"]).select("seed", "model", "metric", "value")
 
 
+def side_sizes(spark: SparkSession, p: Prepared, seeds) -> DataFrame:
+    """(seed, n_train, n_test): the modelled rows on each side of every seed's split."""
+    sizes = p.base.where("complete").agg(F.count("*").alias("n"), *[F.count_if(p.in_train(s)).alias(str(s)) for s in seeds]).first()
+    return spark.createDataFrame([(int(s), sizes[str(s)], sizes["n"] - sizes[str(s)]) for s in seeds],
+                                 "seed bigint, n_train bigint, n_test bigint")
+
+
 def random_split_metrics(spark: SparkSession, tables_dir: str, base_seed: int = 296, n_seeds: int = 10) -> DataFrame:
     """The main experiment on random 70/30 splits, with the row counts of each seed's two sides."""
     _check_seeds(base_seed, n_seeds)
     seeds = range(base_seed, base_seed + n_seeds)
     p = draw_sides(spark, prepare(spark, tables_dir), seeds)
     paths = repeated_holdout_on(spark, p, None, base_seed, n_seeds)
-    sizes = p.base.where("complete").agg(F.count("*").alias("n"), *[F.count_if(f"train_{s}").alias(str(s)) for s in seeds]).first()
-    counts = spark.createDataFrame([(s, sizes[str(s)], sizes["n"] - sizes[str(s)]) for s in seeds],
-                                   "seed bigint, n_train bigint, n_test bigint")
-    return spark.read.parquet(paths["metrics"]).join(counts, "seed").select(
+    return spark.read.parquet(paths["metrics"]).join(side_sizes(spark, p, seeds), "seed").select(
         "seed", "model", "metric", "value", "n_train", "n_test")
 
 
@@ -250,11 +249,11 @@ def logistic_variants_on(spark: SparkSession, train_capture: DataFrame, test_cap
         def run(variant: str):
             t = transforms[variant]
             if t is None:
-                tr, te, est = train, test, mx.logistic()
+                tr, te, est = train, test, mx.logistic(tol=TOLERANCE)
             else:
                 fitted_t = t.fit(train) if hasattr(t, "fit") else t
                 tr, te = fitted_t.transform(train), fitted_t.transform(test)
-                est = mx.logistic(features="vec")
+                est = mx.logistic(features="vec", tol=TOLERANCE)
             fitted = mx.timed_fit(est, tr)
             sc = None
             for side, data in (("train", tr), ("test", te)):

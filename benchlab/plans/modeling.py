@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,12 @@ class Prepared:
     base: DataFrame  # conn_id, features..., label (0/1 int), complete flag; checkpointed
     drawn: bool = False  # whether base holds a drawn side per seed, as train_<seed>
 
+    def in_train(self, seed: int) -> Column:
+        """Whether a row of ``base`` is on the seed's training side."""
+        return F.col(f"train_{seed}") if self.drawn else split_side(seed, "conn_id") == "train"
+
     def split(self, seed: int) -> tuple[DataFrame, DataFrame]:
-        if self.drawn:
-            return self.base.where(f"train_{seed}"), self.base.where(f"not train_{seed}")
-        side = split_side(seed, "conn_id")
-        return self.base.where(side == "train"), self.base.where(side == "test")
+        return self.base.where(self.in_train(seed)), self.base.where(~self.in_train(seed))
 
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:

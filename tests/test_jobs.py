@@ -132,7 +132,7 @@ def test_streamed_scores_equal_batch_scores(spark, small, tmp_path):
     from pyspark.ml.functions import vector_to_array
     from benchlab.operators.prepare import any_missing, latest_first
     from benchlab.plans.capture import load_roles
-    model = PipelineModel.load(f"{work}/model")
+    model = PipelineModel.load(spark.read.parquet(f"{work}/model-path").first()["path"])
     roles = load_roles(spark, small)
     first = latest_first(read_table(spark, small, "eval_connections"))
     first = first.where(~any_missing(first, roles.continuous))
