@@ -69,10 +69,14 @@ def streamed_scores(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return spark.read.parquet(out).select("conn_id", "probability", "prediction")
 
 
-def streamed_log_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Metric rows of report lines read as a stream, landed exactly once."""
+def streamed_log_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None, finish: bool = True,
+                         max_files: int | None = None) -> DataFrame:
+    """Metric rows of report lines read as a stream, landed exactly once.
+
+    Call it with ``finish=False`` and the same ``work_dir`` while files still arrive.
+    """
     work = work_dir or scratch_path(spark, "log-ingest")
-    out = jobs.run_log_ingestion(spark, table_glob(tables_dir, "run_log_lines"), work)
+    out = jobs.run_log_ingestion(spark, table_glob(tables_dir, "run_log_lines"), work, finish, max_files)
     return spark.read.parquet(out).select("log_id", "line_no", "seed", "model", "metric", "value")
 
 

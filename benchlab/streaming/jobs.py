@@ -5,23 +5,49 @@ exactly where it left off."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from benchlab.functions.text import clean_label_text, norm_category
 from benchlab.operators import logs as lg
 from benchlab.operators import prepare as prep
-from benchlab.operators.segmented import carry_forward
 from benchlab.session import glob_paths, make_folder, path_exists
 from benchlab.sources.sidecar import Roles
-from benchlab.sources.tables import CONNECTION_SCHEMA
-from benchlab.streaming.sources import END_OF_INPUT_TS, stream_table, with_end_marker, write_end_marker
+from benchlab.sources.tables import CONNECTION_SCHEMA, DECLARED
+from benchlab.streaming.sources import END_OF_INPUT_TS, state_on_disk, stream_table, with_end_marker, write_end_marker
 
 LATE_AFTER = "2 hours"
 
 
+def _run_to_end(spark: SparkSession, files: list[str], work_dir: str, finish: bool, run: Callable[[], None],
+                write_marker: Callable[[], None]) -> None:
+    """Run a stream over ``files`` and, with ``finish``, a closing run that reads an end marker.
+
+    The marker is written after all data has been read. A finished stream raises an
+    error if it finds new files, whose rows could no longer be counted.
+    """
+    closed = f"{work_dir}/finished_input"
+    if path_exists(spark, f"{closed}/_SUCCESS"):
+        new = set(files) - {r["file"] for r in spark.read.parquet(closed).collect()}
+        if new:
+            raise ValueError(f"the stream in {work_dir} is finished; {len(new)} new input files can't be added")
+    else:
+        run()
+        if not finish:
+            return
+        spark.createDataFrame([(f,) for f in files], "file string").write.mode("append").parquet(closed)
+    if not glob_paths(spark, f"{work_dir}/end_marker/*.parquet"):
+        write_marker()
+    run()  # also completes a closing run that broke off
+
+
 # ------------------------------------------------------------------ windowed counts
 
 def window_counts_query(spark: SparkSession, source: str, marker_dir: str, window: str = "10 minutes",
@@ -62,7 +88,7 @@ def run_window_counts(spark: SparkSession, source: str, work_dir: str, finish: b
     marker, which closes the remaining windows. Rows that came later could no
     longer be counted, so a finished stream raises an error if it finds new files.
     """
-    marker_dir, closed = f"{work_dir}/end_marker", f"{work_dir}/finished_input"
+    marker_dir = f"{work_dir}/end_marker"
     make_folder(spark, marker_dir)
 
     def run() -> None:
@@ -71,18 +97,7 @@ def run_window_counts(spark: SparkSession, source: str, work_dir: str, finish: b
          .trigger(availableNow=True).start().awaitTermination())
 
     files = spark.read.schema(CONNECTION_SCHEMA).parquet(source).inputFiles()
-    if path_exists(spark, f"{closed}/_SUCCESS"):
-        new = set(files) - {r["file"] for r in spark.read.parquet(closed).collect()}
-        if new:
-            raise ValueError(f"the window counts in {work_dir} are finished; {len(new)} new input files can't be added")
-    else:
-        run()
-        if not finish:
-            return f"{work_dir}/out"
-        spark.createDataFrame([(f,) for f in files], "file string").write.mode("append").parquet(closed)
-    if not glob_paths(spark, f"{marker_dir}/*.parquet"):
-        write_end_marker(spark, CONNECTION_SCHEMA, marker_dir)
-    run()  # also completes a closing run that broke off
+    _run_to_end(spark, files, work_dir, finish, run, lambda: write_end_marker(spark, CONNECTION_SCHEMA, marker_dir))
     return f"{work_dir}/out"
 
 
@@ -132,110 +147,105 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, roles: Roles,
                 max_files: int | None = None) -> str:
     """Score the first delivery of every arriving conn_id with a saved pipeline.
 
-    Within a micro-batch the earliest received_at per conn_id is kept; ids of
-    all earlier batches (scored or skipped) are removed with an anti-join
-    against the ``seen`` table, however long ago they came. Rows with a missing continuous feature are
-    recorded as seen but not scored. Output and ``seen`` rows are written per
-    batch_id with overwrite, so replays are idempotent.
+    Rows are scored as they arrive. Spark's state store then keeps a few numbers per
+    conn_id: its earliest delivery in the batch that brought it first, and the start
+    times of its first and latest batch. Where these two differ, the id came
+    before and its new delivery is ignored, however long ago that was. A batch looks
+    up its own ids only, so its cost doesn't grow with the stream's age.
+
+    First deliveries with a missing continuous feature take their id's place but have
+    no score. Scores are written per batch_id with overwrite, so replays change nothing.
     """
     model = PipelineModel.load(model_path)
-    out, seen = f"{work_dir}/scores", f"{work_dir}/seen"
+    out = f"{work_dir}/scores"
+
+    arriving = stream_table(spark, source, "eval_connections", max_files)
+    complete = ~prep.any_missing(arriving, roles.continuous)
+    # The encoder refuses missing values; the scores of rows filled here are never used.
+    types = dict(arriving.dtypes)
+    filled = {c: F.when(F.col("complete"), F.col(c)).otherwise(F.lit(0).cast(types[c])) for c in roles.continuous}
+    scored = model.transform(arriving.withColumn("complete", complete).withColumns(filled))
+    delivery = F.struct(F.current_timestamp().alias("batch"), "received_at", "complete",
+                        vector_to_array("probability")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction"))
+    firsts = (scored.select("conn_id", delivery.alias("delivery")).groupBy("conn_id")
+              .agg(F.min("delivery").alias("first"), F.max("delivery.batch").alias("latest")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = prep.latest_first(batch)
-        if path_exists(spark, seen):
-            new = new.join(spark.read.parquet(seen).where(F.col("batch_id") != batch_id).select("conn_id"),
-                           "conn_id", "left_anti")
-        new = new.persist()
-        try:
-            new.select("conn_id", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen)
-            scorable = new.where(~prep.any_missing(new, roles.continuous))
-            scored = model.transform(scorable).select(
-                "conn_id", vector_to_array("probability")[1].alias("probability"),
-                F.col("prediction").cast("int").alias("prediction"), F.lit(batch_id).alias("batch_id"))
-            scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch_id").parquet(out)
-        finally:
-            new.unpersist()
-
-    q = (stream_table(spark, source, "eval_connections", max_files).writeStream.foreachBatch(write)
-         .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+        (batch.where((F.col("first.batch") == F.col("latest")) & F.col("first.complete"))
+         .select("conn_id", "first.probability", "first.prediction", F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
+
+    with state_on_disk(spark):
+        query = (firsts.writeStream.outputMode("update").foreachBatch(write)
+                 .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
     return out
 
 
 # ------------------------------------------------------------------ report ingestion
 
-def _entering_state(spark: SparkSession, state: str, snapshots: str, batch_id: int) -> DataFrame | None:
-    """Latest heading state per report as of the batches before ``batch_id``:
-    the newest snapshot taken before it plus the per-batch rows after that."""
-    parts = []
-    base = -1
-    if path_exists(spark, snapshots):
-        snaps = spark.read.parquet(snapshots).where(F.col("batch_id") < batch_id)
-        newest = snaps.agg(F.max("batch_id")).first()[0]
-        if newest is not None:
-            base = newest
-            parts.append(snaps.where(F.col("batch_id") == newest).select("log_id", "hdr", "batch_id"))
-    if path_exists(spark, state):
-        parts.append(spark.read.parquet(state).where((F.col("batch_id") > base) & (F.col("batch_id") < batch_id))
-                     .select("log_id", "hdr", "batch_id"))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy("log_id").agg(F.max_by("hdr", "batch_id").alias("enter"))
-
-
-def run_log_ingestion(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None,
-                      compact_every: int = 20) -> str:
-    """Parse arriving report lines into metric rows, carrying seed and model
-    across batches of the same report.
-
-    After each batch the last heading state of every report it touched is
-    written to ``state`` under its batch_id; the next batch starts each report
-    from its latest state. Every ``compact_every`` batches the latest state
-    per report is written as a snapshot, so a batch reads one snapshot and at
-    most ``compact_every`` batches of state rows. Metric rows, state rows and
-    snapshots are written per batch_id with overwrite, so a replayed batch does
-    not duplicate anything. Lines of one report are expected to arrive in
-    line order.
+def _in_line_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on a report's metric lines with the heading in force, in line order.
+
+    The state holds the next line to come, the current heading, and the lines
+    that wait for it. Line 0 marks the end of the input: gaps are then skipped.
     """
-    out, state, snapshots = f"{work_dir}/metrics", f"{work_dir}/state", f"{work_dir}/state_snapshots"
+    following, seed, model, held = state.get if state.exists else (1, None, None, "[]")
+    waiting = {line[0]: line for line in json.loads(held)}
+    for batch in batches:
+        for line in batch[["line_no", "seed", "model", "metric", "number"]].itertuples(index=False, name=None):
+            if line[0] >= following or not line[0]:
+                waiting[line[0]] = line
+        ended, found = waiting.pop(0, None) is not None, []
+        for at in sorted(waiting):
+            if at != following and not ended:
+                break
+            _, new_seed, new_model, metric, number = waiting.pop(at)
+            following = at + 1
+            if new_model is not None:
+                seed, model = new_seed, new_model
+            if metric is not None:
+                found.append((key[0], at, seed, model, metric, number))
+        if found:
+            yield pd.DataFrame(found, columns=["log_id", "line_no", "seed", "model", "metric", "number"])
+    state.update((int(following), seed, model, json.dumps([(int(n), *rest) for n, *rest in waiting.values()])))
+
+
+def run_log_ingestion(spark: SparkSession, source: str, work_dir: str, finish: bool = False, max_files: int | None = None) -> str:
+    """Parse arriving report lines into metric rows under ``work_dir/metrics``.
+
+    Lines may arrive in any order. Those behind a missing line wait in Spark's
+    state store until it comes, since it could be a heading that changes their
+    seed and model. Lines that come again are ignored. With ``finish`` the input is
+    declared complete: lines that still wait are parsed as if nothing were missing
+    before them, and files that come later are refused.
+    """
+    marker_dir = f"{work_dir}/end_marker"
+    make_folder(spark, marker_dir)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = lg.trimmed(batch)
-        carried = carry_forward(lines, ["log_id"], "line_no", lg.seed_heading_state(), out="hdr")
-        prior = _entering_state(spark, state, snapshots, batch_id)
-        if prior is not None:
-            touched = lines.select("log_id").distinct()
-            carried = carried.join(prior.join(touched, "log_id", "left_semi"), "log_id", "left") \
-                .withColumn("hdr", F.coalesce("hdr", "enter")).drop("enter")
-        carried = carried.persist()
-        try:
-            key = F.regexp_extract("text", lg.RUN_KEY_PATTERN, 1)
-            value = lg.parse_double(F.regexp_replace(F.split_part(F.col("text"), F.lit(":"), F.lit(2)),
-                                                     r"^\s+|\s+$", ""))
-            rows = (carried.where(key != "")
-                    .select("log_id", "line_no", F.col("hdr.seed").alias("seed"), F.col("hdr.model").alias("model"),
-                            key.alias("metric"), value.alias("value"), F.lit(batch_id).alias("batch_id"))
-                    .where(F.col("value").isNotNull()))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-                .parquet(out)
-            last = (carried.where(F.col("hdr").isNotNull()).groupBy("log_id")
-                    .agg(F.max_by("hdr", "line_no").alias("hdr")).withColumn("batch_id", F.lit(batch_id)))
-            last.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-                .parquet(state)
-        finally:
-            carried.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            snap = _entering_state(spark, state, snapshots, batch_id + 1)
-            if snap is not None:
-                (snap.select("log_id", F.col("enter").alias("hdr"), F.lit(batch_id).alias("batch_id"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-                 .parquet(snapshots))
-
-    q = (stream_table(spark, source, "run_log_lines", max_files).writeStream.foreachBatch(write)
-         .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return out
+    def run() -> None:
+        lines = stream_table(spark, source, "run_log_lines", max_files).where("line_no > 0")
+        ends = spark.readStream.schema(lines.schema).parquet(marker_dir)
+        text = lg.trimmed(lines.unionByName(ends)).withColumn("heading", lg.seed_heading_state())
+        metric, number = lg.metric_text("text")
+        # Numbers travel as text, which tells a null from a NaN.
+        events = text.select("log_id", "line_no", F.col("heading.seed").cast("string").alias("seed"), "heading.model",
+                             metric.alias("metric"), number.alias("number"))
+        rows = events.groupBy("log_id").applyInPandasWithState(
+            _in_line_order, "log_id bigint, line_no int, seed string, model string, metric string, number string",
+            "following int, seed string, model string, held string", "append", "NoTimeout")
+        rows = rows.select("log_id", "line_no", F.col("seed").cast("bigint").alias("seed"), "model", "metric",
+                           lg.parse_double(F.col("number")).alias("value"))
+        with state_on_disk(spark):
+            query = (rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint")
+                     .option("path", f"{work_dir}/metrics").trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def write_ends() -> None:
+        """One line 0 for every report."""
+        ids = spark.read.schema(DECLARED["run_log_lines"]).parquet(source).select("log_id").distinct()
+        ids.select("log_id", F.lit(None).cast("string").alias("path"), F.lit(0).alias("line_no"), F.lit("").alias("line")) \
+            .write.mode("append").parquet(marker_dir)
+
+    _run_to_end(spark, spark.read.schema(DECLARED["run_log_lines"]).parquet(source).inputFiles(), work_dir, finish, run, write_ends)
+    return f"{work_dir}/metrics"

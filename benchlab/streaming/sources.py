@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,21 @@ from benchlab.sources.tables import DECLARED, table_path
 END_OF_INPUT_TS = dt.datetime(2999, 1, 1)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on the executors' disks,
+    instead of in memory. A restarted stream keeps the store it began with."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def table_glob(tables_dir: str, name: str) -> str:
     """A file-stream path for one table file: stream sources need a directory or glob."""
     path = table_path(tables_dir, name)

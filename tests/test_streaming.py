@@ -24,21 +24,31 @@ def _key(row):
     return tuple("NaN" if isinstance(v, float) and v != v else v for v in row)
 
 
-def test_log_ingestion_survives_restart(spark, small):
+def test_log_ingestion_takes_lines_in_any_order(spark, small):
     src = tempfile.mkdtemp(prefix="logsrc-")
     work = tempfile.mkdtemp(prefix="logwork-")
     lines = read_table(spark, small, "run_log_lines")
-    _split_into_files(lines, src, 5, ["log_id", "line_no"])
-    # First run sees only the first two files, the restart sees all five;
-    # compacting every two batches exercises the state snapshots.
-    jobs.run_log_ingestion(spark, f"{src}/part0[12]/*.parquet", work, max_files=1, compact_every=2)
-    out = jobs.run_log_ingestion(spark, f"{src}/part0[12]/*.parquet", work, max_files=1, compact_every=2)
-    first = spark.read.parquet(out).count()
-    out = jobs.run_log_ingestion(spark, f"{src}/part*/*.parquet", work, max_files=1, compact_every=2)
-    got = sorted(_key(r) for r in spark.read.parquet(out).drop("batch_id").collect())
+    _split_into_files(lines.union(lines.limit(50)), src, 5, [F.xxhash64("log_id", "line_no")])
     want = sorted(_key(r) for r in lg.metric_rows(lines).collect())
-    assert first < len(want)
-    assert got == want
+
+    def read(parts, **options):
+        out = jobs.run_log_ingestion(spark, f"{src}/part0{parts}/*.parquet", work, max_files=1, **options)
+        return sorted(_key(r) for r in spark.read.parquet(out).collect())
+    # Two files, the same again, then all five: what is passed on is final at any time.
+    first = read("[12]")
+    assert read("[12]") == first and len(first) < len(want) and set(first) <= set(want)
+    assert read("[1-5]", finish=True) == want
+
+
+def test_lines_behind_a_gap_wait_for_the_end(spark):
+    src, work = tempfile.mkdtemp(prefix="gapsrc-"), tempfile.mkdtemp(prefix="gapwork-")
+    # Invented reports; line 3 of the first is missing.
+    rows = [(1, "a", 1, "SEED 5 - LOGISTIC REGRESSION"), (1, "a", 2, "test_f1: 0.5"), (1, "a", 4, "test_f1: nan"), (2, "b", 1, "test_f1: 1")]
+    spark.createDataFrame(rows, "log_id long, path string, line_no int, line string").write.parquet(f"{src}/x")
+    read = lambda **options: sorted((r.log_id, r.line_no, r.seed, r.model, str(r.value)) for r in spark.read.parquet(
+        jobs.run_log_ingestion(spark, f"{src}/x/*.parquet", work, **options)).collect())
+    assert read() == [(1, 2, 5, "LR", "0.5"), (2, 1, None, None, "1.0")]
+    assert read(finish=True) == [(1, 2, 5, "LR", "0.5"), (1, 4, 5, "LR", "nan"), (2, 1, None, None, "1.0")]
 
 
 def test_validation_stream_equals_batch(spark, small):
