@@ -9,6 +9,9 @@ reports. Many files are read in parallel.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,17 +28,37 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     ``trim`` strips white space around fields (a ', '-separated file keeps
     leading spaces otherwise) and ``null_value`` names the text read as null.
     ``strict`` reads quoted fields as written, with doubled quotes and line
-    breaks inside, and fails on a record that doesn't fit the schema.
+    breaks inside, and fails on a record that doesn't fit the schema. With a
+    schema, only files that have line breaks inside fields are read whole, by one task
+    each; a first pass over the text finds them. All others are split among tasks.
     """
     reader = spark.read.option("header", "false").option("sep", sep)
     reader = reader.option("ignoreLeadingWhiteSpace", trim).option("ignoreTrailingWhiteSpace", trim)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    if strict:
-        reader = (reader.option("multiLine", True).option("lineSep", "\n").option("escape", '"')
-                  .option("mode", "FAILFAST").option("columnPruning", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if not strict:
+        return reader.csv(path)
+    reader = reader.option("lineSep", "\n").option("escape", '"').option("mode", "FAILFAST").option("columnPruning", False)
+    if schema is None:
+        return reader.option("multiLine", True).csv(path)
+    files, whole = [unquote(f) for f in spark.read.text(path).inputFiles()], files_with_inner_breaks(spark, path)
+    split = [f for f in files if f not in whole]
+    parts = [reader.option("multiLine", inner).csv(paths) for inner, paths in ((False, split), (True, sorted(whole))) if paths]
+    return reduce(DataFrame.union, parts) if parts else reader.csv(path)
+
+
+def files_with_inner_breaks(spark: SparkSession, path: str) -> set[str]:
+    """CSV files that may have a line break inside a quoted field.
+
+    Such a field leaves an odd number of quotes on the line where it begins; all
+    other lines of a well-formed file have an even number. Only file names reach
+    the Spark driver.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    found = lines.where(quotes % 2 == 1).select(F.input_file_name().alias("file")).distinct().collect()
+    return {unquote(r["file"]) for r in found}
 
 
 def designate_label(df: DataFrame, column: str | None = None, label: str = "label") -> DataFrame:

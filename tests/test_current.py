@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from benchlab.operators import keyed_table
 from benchlab.operators.current import current_metrics
 from benchlab.plans.capture import connections_current_state
 from benchlab.plans.metric_tables import metrics_current
@@ -42,6 +43,24 @@ def test_metrics_merge_is_independent_of_batches_and_replays(spark, small):
     assert once == _rows(current_metrics(read_table(spark, small, "run_metrics")))
 
 
+def test_small_merges_leave_other_buckets_alone(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_LISTS", 3)
+    table = keyed_table.KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], "at", ["v"], buckets=8)
+    schema = "k long, at long, v string"
+    table.merge(spark.createDataFrame([(k, 1, f"a{k}") for k in range(100)], schema))
+    want = {k: (1, f"a{k}", 1) for k in range(100)}
+    for turn in range(2, 8):
+        before = set(table.read().inputFiles())
+        table.merge(spark.createDataFrame([(7, turn, f"b{turn}"), (7, turn, f"b{turn}"), (7, 0, "old"), (3, 1, "a3")], schema))
+        want[7] = (turn, f"b{turn}", turn + 1)
+        # One of eight buckets has something new; a replay writes nothing.
+        after = set(table.read().inputFiles())
+        assert len(before - after) == len(after - before) == 1
+        table.merge(spark.createDataFrame([(7, turn, f"b{turn}")], schema))
+        assert set(table.read().inputFiles()) == after
+    assert {r.k: (r["at"], r.v, r.versions) for r in table.read().collect()} == want
+
+
 def test_current_metrics_keep_a_late_null(spark):
     rows = [(1, 5, "LR", "test_f1", 0.5, "2026-01-01 00:00:00"), (1, 5, "LR", "test_f1", None, "2026-01-02 00:00:00"),
             (1, 5, "LR", "test_f1", None, "2026-01-02 00:00:00"), (1, 6, "LR", "test_f1", 0.7, "2026-01-01 00:00:00")]

@@ -104,3 +104,23 @@ def test_typed_capture_keeps_text_and_checks_the_width(spark, tmp_path):
         (tmp_path / "bad.csv").write_text(line)
         with pytest.raises(Exception, match="(?i)malformed"):
             typed_capture(spark, str(tmp_path / "bad.csv"), roles).collect()
+
+
+def test_only_files_with_inner_breaks_are_read_whole(spark, tmp_path):
+    from benchlab.sources.files import files_with_inner_breaks, typed_capture
+    from benchlab.sources.sidecar import Roles
+    roles = Roles(("duration", "service"), ("service",))
+    folder = tmp_path / "made up"
+    folder.mkdir()
+    (folder / "plain 1.csv").write_text("".join(f'{i},"a ""{i}"", b",normal\n' for i in range(60_000)))
+    (folder / "broken.csv").write_text('70000,"a\nb",attack\n70001,"c",attack\n')
+    assert {f.rsplit("/", 1)[1] for f in files_with_inner_breaks(spark, str(folder))} == {"broken.csv"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        got = typed_capture(spark, str(folder), roles)
+        assert got.rdd.getNumPartitions() > 5
+        rows = {r.duration: (r.service, r.label) for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {i: (f'a "{i}", b', "normal") for i in range(60_000)} | {70000: ("a\nb", "attack"), 70001: ("c", "attack")}
+    assert rows == want
