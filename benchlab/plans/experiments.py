@@ -32,7 +32,7 @@ from benchlab.sources.tables import FEATURES, read_table
 
 RUN_KEYS = ["seed", "model", "split"]
 # Seeds that are encoded, fitted or scored at once; each keeps its encoded rows cached meanwhile.
-PARALLEL_SEEDS = 4
+PARALLEL_SEEDS = 10
 # Metrics settle long before the last digits of the weights do.
 TOLERANCE = 1e-6
 NAMES = {"accuracy": "accuracy", "roc_auc": "roc_auc", "weighted_precision": "precision",
@@ -57,10 +57,10 @@ def _sparse_text(weights) -> str:
 
 
 def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
-    """Encode, fit LR and DT, and evaluate both on both sides for one seed.
+    """Encode, fit LR and DT, and score both sides with both for one seed.
 
-    Returns the seed's metric rows, its named LR coefficients and model
-    details; the encoded sides are cached only while the seed runs.
+    Returns the written scores, the named LR coefficients and model details; the
+    encoded sides are cached only while the seed runs.
     """
     run = encode_seed(p, seed, dictionary_rows)
     train = run.train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -75,10 +75,8 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
                     F.lit(int(seed)).cast("bigint").alias("seed"), F.lit(name).alias("model"),
                     F.lit(side).alias("split"), "*")
                 scored = s if scored is None else scored.unionByName(s)
-        # Scored once, read by the confusion table and the ranking.
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        metrics = [tuple(r) for r in metrics_long(scored).collect()]
-        scored.unpersist()
+        path = scratch_path(p.base.sparkSession, f"scored-{seed}")
+        scored.select(*RUN_KEYS, "label", "raw", "prediction").write.parquet(path)
     finally:
         train.unpersist()
         test.unpersist()
@@ -90,7 +88,7 @@ def _fit_seed(p: Prepared, seed: int, dictionary_rows: str = "eligible"):
                "intercept": float(lr.model.intercept), "tree_depth": int(dt.model.depth),
                "num_nodes": int(dt.model.numNodes), "width": int(lr.model.numFeatures),
                "coefficients": _sparse_text(lr.model.coefficients.toArray())}
-    return metrics, coefs, details
+    return path, coefs, details
 
 
 def repeated_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base_seed: int = 296,
@@ -117,7 +115,8 @@ def repeated_holdout_on(spark: SparkSession, p: Prepared, out_dir: str | None =
     ensure_absent(out)
     seeds = [base_seed + i for i in range(n_seeds)]
     results = in_parallel(lambda s: _fit_seed(p, s, "complete"), seeds, parallel)
-    rows = [m for ms, _, _ in results for m in ms]
+    # All seeds are evaluated together: 11 numbers for each seed and model.
+    rows = [tuple(r) for r in metrics_long(spark.read.parquet(*[path for path, _, _ in results])).collect()]
     rows += [(d["seed"], m, "runtime_sec", d[f"{m.lower()}_seconds"]) for _, _, d in results for m in ("LR", "DT")]
     spark.createDataFrame(rows, "seed bigint, model string, metric string, value double") \
         .write.mode("errorifexists").parquet(f"{out}/metrics")
@@ -168,8 +167,8 @@ def single_run(spark: SparkSession, tables_dir: str, seed: int = 296) -> DataFra
     """Fit LR and DT on one seed's split and emit the eleven metrics per model plus
     LR's intercept and the tree's depth and node count, as (model, metric, value)."""
     p = prepare(spark, tables_dir)
-    metrics, _, d = _fit_seed(p, seed)
-    rows = [(model, metric, value) for _, model, metric, value in metrics]
+    path, _, d = _fit_seed(p, seed)
+    rows = [(model, metric, value) for _, model, metric, value in metrics_long(spark.read.parquet(path)).collect()]
     extra = [("LR", "runtime_sec", d["lr_seconds"]), ("DT", "runtime_sec", d["dt_seconds"]),
              ("LR", "model_intercept", d["intercept"]), ("DT", "tree_depth", float(d["tree_depth"])),
              ("DT", "num_nodes", float(d["num_nodes"]))]
