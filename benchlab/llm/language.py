@@ -8,10 +8,9 @@ it needs. Words are parsed on their own, so a worker parses each word once.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from benchlab.llm.common import per_batch
@@ -21,7 +20,7 @@ SAMPLE_DOCS = 256
 SAMPLE_CHARS = 60_000
 MEMORY_WORDS = 500_000
 UNKNOWN = "und"
-_LETTER_RUNS = re.compile(r"[^\W\d_]+")
+_LETTER_RUNS = regex.compile(r"\p{L}+")
 
 
 class SuffixAutomaton:
@@ -105,16 +104,19 @@ def learn_samples(spark: SparkSession, docs: DataFrame) -> dict[str, str]:
     """A bounded sample of text per language from labelled documents (doc_id, text, lang).
 
     For each language, documents are dealt into SAMPLE_DOCS slots by a hash of
-    their id and each slot gives its smallest id. All of them contribute equally
-    to at most SAMPLE_CHARS characters.
+    their id and each slot gives its smallest id. They share SAMPLE_CHARS characters
+    equally, so a language with few documents learns more from each. What is
+    learned, and the memory of every worker, grows with the number of languages.
     """
     labelled = docs.where("lang is not null and text is not null")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_DOCS))
-    chosen = labelled.groupBy("lang", slot.alias("slot")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    share = SAMPLE_CHARS // SAMPLE_DOCS
     # At most SAMPLE_DOCS ids per language, so the list of ids is small.
-    middle = F.greatest(F.lit(1), F.expr(f"cast(char_length(text) / 2 as int) - {share // 2}"))
-    rows = (labelled.join(F.broadcast(chosen), "doc_id").select("lang", "doc_id", F.substring("text", middle, F.lit(share)).alias("text"))
+    chosen = (labelled.groupBy("lang", slot.alias("slot")).agg(F.min("doc_id").alias("doc_id"))
+              .groupBy("lang").agg(F.collect_list("doc_id").alias("ids"))
+              .select("lang", F.explode("ids").alias("doc_id"), F.expr(f"{SAMPLE_CHARS} div size(ids)").cast("int").alias("share")))
+    middle = F.greatest(F.lit(1), F.expr("cast(char_length(text) / 2 as int) - share div 2").cast("int"))
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "doc_id"])
+            .select("lang", "doc_id", F.substring("text", middle, F.col("share")).alias("text"))
             .orderBy("lang", "doc_id").collect())
     samples: dict[str, list[str]] = {}
     for r in rows:
@@ -140,6 +142,8 @@ def predict_languages(spark: SparkSession, docs: DataFrame, learn_from: Column)
     Learns from the rows of ``docs`` where ``learn_from`` holds and text and lang
     are given; predictions see the text only. Null texts and texts without a
     letter are ``und`` with score 0, as is everything if nothing is labelled.
+    Repeated rows are predicted each, other columns are ignored, and an empty
+    table gives an empty result.
     """
     samples = learn_samples(spark, docs.where(learn_from).select("doc_id", "text", "lang"))
     shared = spark.sparkContext.broadcast(samples)

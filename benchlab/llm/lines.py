@@ -1,10 +1,9 @@
 """Line deduplication with DataFrame functions only.
 
-Each line gets a key. The keys of all lines are range-partitioned with the
-document and the line number as secondary order, so that a key's first
-occurrence leads its run and a very common key spreads over several partitions.
-Each partition streams through its runs and adds up one row per key; only these
-rows are combined across partitions. The outcome is a bitmap per document that
+Each line gets a key. The keys of all lines are range-partitioned by key and
+document, so that a document's lines of one key lie together and a very common key
+spreads over several partitions. Each partition adds up its own rows; one row per
+key and partition is all that is combined across partitions. The outcome is a bitmap per document that
 says which lines to keep. Texts are joined with it only when they are wanted.
 """
 
@@ -46,9 +45,9 @@ def line_bitmaps(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_c
     # Two independent hashes: 128 bits stand for the key.
     lines = saved(spark, each.where(F.char_length(key) >= min_chars).select(
         "doc_id", "line_no", F.xxhash64(key).alias("k1"), F.xxhash64(F.lit(1), key).alias("k2")), "line-keys")
-    order = ["k1", "k2", "doc_id", "line_no"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Ranges end between documents, so that the next step needs no further shuffle.
+    ranged = lines.repartitionByRange(parts, "k1", "k2", "doc_id")
     in_docs = ranged.groupBy("k1", "k2", "doc_id").agg(F.min("line_no").alias("line_no"))
     # The counts are written before they are joined back, so that the join can split hot keys.
     counts = saved(spark, in_docs.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
@@ -65,16 +64,17 @@ def line_bitmaps(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_c
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """All columns of ``docs`` with the dropped lines gone from ``text``, and
-    (n_lines, n_dropped) counted before dropping. A null text becomes empty."""
-    found = bitmaps.select(F.col("doc_id").alias("_doc"), "dropped", F.col("n_dropped").alias("_n"))
+    (n_lines, n_dropped) counted before dropping, in place of any columns of these
+    names. A null text becomes empty."""
+    found = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("dropped").alias("_dropped"), F.col("n_dropped").alias("_n"))
     joined = docs.join(found, docs.doc_id == found._doc, "left")
     lines = split_lines(F.col("text"))
     # One word per 64 lines, so that a line's bit is found at once.
     bits = F.transform(F.sequence(F.lit(0), F.expr(f"cast((size(_lines) - 1) div {WORD_BITS} as int)")),
-                       lambda w: F.coalesce(F.element_at("dropped", w), F.lit(0).cast("bigint")))
+                       lambda w: F.coalesce(F.element_at("_dropped", w), F.lit(0).cast("bigint")))
     kept = F.expr(f"filter(_lines, (x, i) -> (shiftright(_bits[i div {WORD_BITS}], i % {WORD_BITS}) & 1) = 0)")
     columns = [F.when(F.col("_n").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text")
-               if c == "text" else F.col(c) for c in docs.columns]
+               if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (joined.withColumn("_lines", lines).withColumn("_bits", F.when(F.col("_n").isNotNull(), bits))
             .select(*columns, F.size("_lines").cast("bigint").alias("n_lines"),
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_dropped")))

@@ -239,12 +239,13 @@ def _handed_on(table: pa.Table, rows: np.ndarray, repeated: np.ndarray, anchor:
         "core": pa.array(out["core"], pa.int64()), "strings": pa.array(out["strings"], pa.list_(pa.int64()))})
 
 
-def _between_parts(handed: DataFrame, length: int) -> DataFrame:
+def _between_parts(spark: SparkSession, handed: DataFrame, length: int) -> DataFrame:
     """Strings handed on by more than one part of a group: (doc_id, at, size).
 
     A part hands on each string once, so a string has as many rows as parts.
     """
-    cores = handed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Written before it is joined back, so that the join can split hot cores.
+    cores = saved(spark, handed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "shared-cores")
     each = (handed.join(cores, "core").select("core", "doc_id", "at", F.posexplode("strings").alias("column", "string"))
             .where("string is not null"))
     return (each.groupBy("core", "string").agg(F.collect_list(F.struct("doc_id", F.expr("at + column").alias("at"))).alias("found"))
@@ -273,26 +274,28 @@ def repeated_stretches(spark: SparkSession, docs: DataFrame, length: int) -> Dat
         F.substring("text", F.expr("cast(at + 1 as int)"), F.col("size")).alias("bytes"))
     compared = saved(spark, _compare(strings, length), "compared-pieces")
     inside = compared.where("core is null").select("doc_id", "at", "size")
-    return copied.union(inside).union(_between_parts(compared.where("core is not null"), length))
+    return copied.union(inside).union(_between_parts(spark, compared.where("core is not null"), length))
 
 
-def _keep(text: bytes, at: np.ndarray, size: np.ndarray) -> tuple[bytes, int, int]:
-    """The bytes outside the stretches, with the number of removed bytes and runs."""
+def _keep(text: bytes, at: np.ndarray, size: np.ndarray) -> tuple[list[bytes], int, int]:
+    """What lies between the stretches, with the number of removed bytes and runs."""
     order = np.argsort(at, kind="stable")
     start, end = at[order], np.maximum.accumulate((at + size)[order])
     new = np.concatenate([[True], start[1:] > end[:-1]])
     start, end = start[new], end[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(end) - 1]])]
-    left = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)]))
+    left = [text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)])]
     return left, int((end - start).sum()), len(start)
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, carry: Sequence[str] = (),
+                   as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that occurs more than once.
 
     Texts are compared as UTF-8, within and across documents; overlapping
     occurrences count, and all occurrences go. Returns one row per document:
     (doc_id, kept binary, n_bytes, n_removed, n_spans) and the columns named in
-    ``carry``, where n_spans counts the maximal removed runs. Null texts count as
+    ``carry``, where n_spans counts the maximal removed runs. With ``as_text``,
+    ``kept`` is a string, without characters of which only some bytes are left. Null texts count as
     empty. A repeated row is one more occurrence of its whole text. Rows without
     a doc_id are neither searched nor changed. Other columns are ignored, and an
     empty table gives an empty result.
@@ -310,14 +313,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, carr
         at, size = batch.column(2), batch.column(3)
         for i, text in enumerate(utf8(batch.column(1))):
             if at[i].is_valid:
-                out.append((*_keep(text, at[i].values.to_numpy(), size[i].values.to_numpy().astype(np.int64)), len(text)))
+                left, *counts = _keep(text, at[i].values.to_numpy(), size[i].values.to_numpy().astype(np.int64))
             else:
-                out.append((text, 0, 0, len(text)))
+                left, counts = [text], (0, 0)
+            out.append(("".join(x.decode("utf-8", "ignore") for x in left) if as_text else b"".join(left), *counts, len(text)))
         kept, removed, runs, total = zip(*out)
-        return {"doc_id": batch.column(0), "kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(total, pa.int64()),
+        return {"doc_id": batch.column(0), "kept": pa.array(kept, pa.string() if as_text else pa.binary()), "n_bytes": pa.array(total, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
                 **{c: batch.column(4 + i) for i, c in enumerate(carry)}}
 
     return per_batch(joined.select("doc_id", "text", "at", "size", *[f"_{c}" for c in carry]), cut,
-                     "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+                     f"doc_id bigint, kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint"
                      + "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in carried))

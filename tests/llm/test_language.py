@@ -35,9 +35,29 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "en"), (2, "", "en"), (3, "123 !?", None), (4, "the thing there", "en"), (5, "der die das", "de"), (6, "the", None)]
+    rows = [(1, None, "en"), (2, "", "en"), (3, "123 !?", None), (4, "the thing there", "en"), (5, "der die das", "de"), (6, "the", None), (7, "² ½ ① Ⅷ ٣", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang_pred for r in language.predict_languages(spark, docs, F.lit(True)).collect()}
-    assert [got[i] for i in (1, 2, 3)] == ["und"] * 3 and got[6] in ("en", "de")
+    assert [got[i] for i in (1, 2, 3, 7)] == ["und"] * 4 and got[6] in ("en", "de")
     none = language.predict_languages(spark, docs, F.lit(False)).collect()
     assert {r.lang_pred for r in none} == {"und"} and all(0 <= r.score <= 1 for r in none)
+    assert language.predict_languages(spark, docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_languages_learn_as_much(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_CHARS", 4000)
+    # Invented words; one language has a single, very long document.
+    rows = [(i, "uno dos tres " * 40, "a") for i in range(30)] + [(100, "ett tva tre fyra " * 20_000, "b")]
+    got = language.learn_samples(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert 3500 < len(got["b"]) <= 4002 and len(got["a"]) > 3000
+
+
+def test_predictions_equal_a_plain_search(spark):
+    samples = {"a": " the thing there then ", "b": " der die das denn "}
+    parser = language.CrossParser(samples)
+    rng = random.Random(2)
+    for _ in range(200):
+        words = ["".join(rng.choice("thedirnas") for _ in range(rng.randint(1, 6))) for _ in range(rng.randint(1, 8))]
+        counts = {k: sum(plain_phrases(s, f" {w} ") for w in words) for k, s in samples.items()}
+        lang, score = parser.predict(" 7, ".join(words))
+        assert counts[lang] == min(counts.values()) and (score == 0.5) == (counts["a"] == counts["b"])

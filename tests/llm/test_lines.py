@@ -1,6 +1,7 @@
 """Common lines go exactly as a plain pass over all documents would drop them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from benchlab.llm import lines
 
@@ -29,7 +30,7 @@ def test_same_as_plain_pass(spark, min_docs, min_chars, keep_first):
     texts = {i: f"own {i}\n Menu \nMENU\nshared {i % 4}\n\nÉcole" for i in range(12)}
     texts |= {20: None, 21: "", 22: "menu", 23: "\n" * 200 + "menu\r\n" + "x\n" * 90 + "own 1", 24: "école ", 25: "école"}
     docs = spark.createDataFrame([(k, t, 7) for k, t in texts.items()], "doc_id long, text string, n_dropped int")
-    docs = docs.select("doc_id", "text")
+    docs = docs.withColumns({"n_lines": F.lit(1), "dropped": F.lit("x"), "line_no": F.lit(2), "n": F.lit(3)})
     got = lines.apply_bitmaps(docs, lines.line_bitmaps(spark, docs, min_docs, min_chars, keep_first)).collect()
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got} == plain(texts, min_docs, min_chars, keep_first)
 

@@ -62,3 +62,12 @@ def test_repeated_rows_missing_ids_and_carried_columns(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(spark, docs).count() == 0
+
+
+def test_text_keeps_whole_characters_only(spark):
+    shared = "".join(f"{i}ü" for i in range(70))
+    # Both copies of the passage end inside a two-byte character: é and è begin with the same byte.
+    texts = {1: "�one " + shared + "é�", 2: "two " + shared + "è", 3: "�"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.kept for r in repeats.remove_repeats(spark, docs, 200, as_text=True).collect()}
+    assert got == {1: "�one�", 2: "two", 3: "�"}
