@@ -43,9 +43,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def repeated_string_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without strings of 200 bytes that occur more than once. Characters
     of which only some bytes are left are dropped."""
-    kept = repeats.remove_repeats(spark, docs, length=200, carry=["lang", "source"])
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _counted(kept.withColumn("text", text))
+    kept = repeats.remove_repeats(spark, docs, length=200, carry=["lang", "source"], as_text=True)
+    return _counted(kept.withColumnRenamed("kept", "text"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
