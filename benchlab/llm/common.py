@@ -33,12 +33,12 @@ def utf8(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
 
 
-def per_batch(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``make`` to each Arrow batch of ``df``; it returns columns by name."""
+def per_batch(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str, rows: int = 1 << 30) -> DataFrame:
+    """Apply ``make`` to each Arrow batch of ``df``, at most ``rows`` rows at a time; it returns columns by name."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(make(batch))
+            for at in range(0, batch.num_rows, rows):
+                yield pa.RecordBatch.from_pydict(make(batch.slice(at, rows)))
     return df.mapInArrow(run, schema)
 
 

@@ -18,6 +18,8 @@ from benchlab.llm.tokens import word_memory
 
 DIMENSIONS = 4
 LEVEL_BITS = 15
+# Documents whose ids a task holds at once.
+TASK_DOCS = 1000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,7 +75,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
                 "packed": pa.array([x.astype("<u2" if small else "<u4").tobytes() for x in ids], pa.binary())}
 
     encoded = saved(spark, per_batch(docs.select("doc_id", "text"), encode,
-                                     "doc_id bigint, key bigint, doc_tokens bigint, wide boolean, packed binary")
+                                     "doc_id bigint, key bigint, doc_tokens bigint, wide boolean, packed binary", TASK_DOCS)
                     .withColumn("row", F.monotonically_increasing_id()), "encoded-documents")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = running_offsets(spark, encoded.select("row", "key", "doc_id", "doc_tokens"), ["key", "doc_id", "row"],
@@ -95,4 +97,4 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
                 "doc_tokens": total[row], "sequence_id": sequence, "offset": position[row] + start - sequence * length}
 
     return per_batch(encoded.join(places, "row").select("position", "doc_id", "doc_tokens", "wide", "packed"), cut,
-                     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+                     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint", TASK_DOCS)
