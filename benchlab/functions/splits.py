@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 TWO_POW_32 = 4294967296.0
 
 
-def split_fraction(seed: Column | str | int, key: Column | str) -> Column:
+def key_hash(seed: Column | str | int, key: Column | str) -> Column:
+    """The seed's hash of a key, from 0 to 2^32 - 1."""
     seed_c = F.lit(seed) if isinstance(seed, int) else (F.col(seed) if isinstance(seed, str) else seed)
     key_c = F.col(key) if isinstance(key, str) else key
     text = F.concat_ws(":", seed_c.cast("string"), key_c.cast("string"))
     head = F.substring(F.md5(text), 1, 8)
-    return F.conv(head, 16, 10).cast("bigint") / F.lit(TWO_POW_32)
+    return F.conv(head, 16, 10).cast("bigint")
+
+
+def split_fraction(seed: Column | str | int, key: Column | str) -> Column:
+    return key_hash(seed, key) / F.lit(TWO_POW_32)
 
 
 def split_side(seed: Column | str | int, key: Column | str, train_share: float = 0.7) -> Column:

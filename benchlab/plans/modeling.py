@@ -57,13 +57,18 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     return prepare_capture(spark, conn, roles)
 
 
+def labelled_rows(conn: DataFrame, roles: Roles) -> DataFrame:
+    """A capture's current rows with a valid label, and whether no continuous feature is missing."""
+    elig = prep.eligible_connections(conn.select("conn_id", "received_at", *roles.features, "label"))
+    complete = ~prep.any_missing(elig, roles.continuous)
+    return elig.select("conn_id", *roles.features, F.col("label_int").alias("label"), complete.alias("complete"))
+
+
 def prepare_capture(spark: SparkSession, conn: DataFrame, roles: Roles) -> Prepared:
     """The same preparation for any capture DataFrame with conn_id, received_at,
     the sidecar's features and label (for example one read from CSV)."""
     screen = prep.cardinality_screen(conn, list(roles.symbolic) + [roles.label])
-    elig = prep.eligible_connections(conn.select("conn_id", "received_at", *roles.features, "label"))
-    complete = ~prep.any_missing(elig, roles.continuous)
-    rows = elig.select("conn_id", *roles.features, F.col("label_int").alias("label"), complete.alias("complete"))
+    rows = labelled_rows(conn, roles)
     # The one-hot screen and the modelling table are independent scans; run them together.
     encoded_names, base = in_parallel(
         lambda task: task(), [lambda: set(prep.encoded_columns(screen)),
