@@ -4,9 +4,9 @@ Documents whose 64-bit fingerprints differ in few bits are linked, and linked
 documents form groups. Links are found exactly, without comparing all pairs:
 
 1. Equal fingerprints collapse into one.
-2. Fingerprints are sharded by Hamming balls: the bits are cut into one band
-   more than the allowed distance, so two linked fingerprints agree on a band
-   and meet in that band's shard.
+2. Fingerprints are sharded by Hamming balls: the bits are cut into more bands
+   than may differ, so two linked fingerprints agree on some bands and meet in
+   the shard of those bands' bits.
 3. Each shard builds a vantage-point tree. It splits its members at the median
    distance from a vantage point; by the triangle inequality, only members
    near the boundary can be linked across it.
@@ -17,6 +17,7 @@ documents form groups. Links are found exactly, without comparing all pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -155,16 +156,26 @@ def tree_links(fps: np.ndarray, most: int, forest: _Forest, members: np.ndarray
         _across(fps, members[inner & (away > middle - most)], members[~inner & (away <= middle + most)], most, forest)
 
 
-def _bands(most: int) -> list[tuple[int, int]]:
-    """(shift, mask) of most + 1 bands that cover the 64 bits."""
-    cuts = [BITS * i // (most + 1) for i in range(most + 2)]
-    return [(a, (1 << (b - a)) - 1) for a, b in zip(cuts, cuts[1:])]
+def shard_masks(most: int, rows: int) -> list[int]:
+    """The bits that name a fingerprint's shards in a table of ``rows`` fingerprints.
+
+    Two fingerprints at up to ``most`` differing bits agree on at least n of any
+    ``most`` + n bands, and so on all bits of one of the masks. Greater n make more and
+    longer masks, which keep the shards small while the table grows.
+    """
+    agreeing = 1
+    while rows >> (BITS * agreeing // (most + agreeing)) > SHARD_ROWS:
+        agreeing += 1
+    cuts = [BITS * i // (most + agreeing) for i in range(most + agreeing + 1)]
+    return [sum((1 << b) - (1 << a) for a, b in bands) for bands in combinations(zip(cuts, cuts[1:]), agreeing)]
 
 
-def fingerprint_links(spark: SparkSession, fps: DataFrame, most: int) -> DataFrame:
-    """Spanning edges (a, b) between distinct fingerprints ``fp`` at up to ``most`` differing bits."""
+def fingerprint_links(spark: SparkSession, fps: DataFrame, most: int, rows: int) -> DataFrame:
+    """Spanning edges (a, b) between distinct fingerprints ``fp`` at up to ``most`` differing
+    bits. ``rows`` is about how many there are; it decides only how finely they are sharded."""
+    masks = np.array(shard_masks(most, rows), np.uint64).view(np.int64).tolist()
     shards = fps.select("fp", F.posexplode(F.array(*[
-        F.shiftrightunsigned("fp", shift).bitwiseAND(mask) for shift, mask in _bands(most)])).alias("band", "value"))
+        F.col("fp").bitwiseAND(F.lit(mask).cast("bigint")) for mask in masks])).alias("band", "value"))
     sizes = shards.groupBy("band", "value").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("blocks"))
     # A shard of several blocks is dealt out as pairs of blocks, so that no task holds all of it.
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
@@ -221,7 +232,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     """
     marked = saved(spark, fingerprints(docs, shingle_words), "fingerprints")
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    components = connected_components(spark, fingerprint_links(spark, distinct.select("fp"), most))
+    components = connected_components(spark, fingerprint_links(spark, distinct.select("fp"), most, marked.count()))
     groups = distinct.join(components, distinct.fp == components.node, "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component"))
     named = groups.join(groups.groupBy("component").agg(F.min("first").alias("component_id")), "component")

@@ -68,6 +68,25 @@ def test_tree_finds_every_link():
     assert [tree.root(i) for i in range(len(fps))] == [plain.root(i) for i in range(len(fps))]
 
 
+def test_longer_keys_find_the_same_links(spark):
+    rng = random.Random(8)
+    fps = {rng.getrandbits(64) for _ in range(60)}
+    for fp in list(fps):
+        for _ in range(5):
+            for bit in rng.sample(range(64), rng.randint(1, 4)):
+                fp ^= 1 << bit
+            fps.add(fp)
+    table = spark.createDataFrame([(fp - (fp >> 63 << 64),) for fp in fps], "fp long")
+    want = plain_groups({fp: fp for fp in fps}, 4)
+    for rows, masks in ((1000, 5), (10**9, 15), (10**11, 35)):
+        assert len(simhash.shard_masks(4, rows)) == masks
+        forest = {fp: fp for fp in fps}
+        for a, b in simhash.fingerprint_links(spark, table, 4, rows).collect():
+            low, high = sorted((forest[a % 2**64], forest[b % 2**64]))
+            forest = {k: low if v == high else v for k, v in forest.items()}
+        assert forest == want
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(7, "one two"), (7, "one two"), (None, "one two"), (None, "three"), (8, "ONE two")],
                                  "doc_id long, text string")
