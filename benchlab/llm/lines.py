@@ -1,15 +1,17 @@
 """Line deduplication with DataFrame functions only.
 
 Each line gets a key. The keys of all lines are range-partitioned by key and
-document, so that a document's lines of one key lie together and a very common key
-spreads over several partitions. Each partition adds up its own rows; one row per
-key and partition is all that is combined across partitions. The outcome is a bitmap per document that
-says which lines to keep. Texts are joined with it only when they are wanted.
+document and sorted by key, document and position, so that a very common key
+spreads over several partitions. One pass through each sorted run marks the first
+line of a key in every document and adds these marks up; one row per key and
+partition is all that is combined across partitions. The outcome is a bitmap per
+document that says which lines to drop. Texts are joined with it only when they
+are wanted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from benchlab.llm.common import LOWER, UPPER, saved
 
@@ -46,16 +48,17 @@ def line_bitmaps(spark: SparkSession, docs: DataFrame, min_docs: int = 10, min_c
     lines = saved(spark, each.where(F.char_length(key) >= min_chars).select(
         "doc_id", "line_no", F.xxhash64(key).alias("k1"), F.xxhash64(F.lit(1), key).alias("k2")), "line-keys")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Ranges end between documents, so that the next step needs no further shuffle.
+    # Ranges end between documents, so neither the window nor the sums shuffle the lines again.
     ranged = lines.repartitionByRange(parts, "k1", "k2", "doc_id")
-    in_docs = ranged.groupBy("k1", "k2", "doc_id").agg(F.min("line_no").alias("line_no"))
+    in_document = Window.partitionBy("k1", "k2", "doc_id").orderBy("line_no")
+    marked = ranged.withColumn("opens", F.row_number().over(in_document) == 1)
     # The counts are written before they are joined back, so that the join can split hot keys.
-    counts = saved(spark, in_docs.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                   .where(F.col("n") >= min_docs), "common-lines")
-    found = lines.join(counts, ["k1", "k2"])
+    common = saved(spark, marked.groupBy("k1", "k2")
+                   .agg(F.count_if("opens").alias("n"), F.min(F.struct("doc_id", "line_no")).alias("first"))
+                   .where(F.col("n") >= min_docs).select("k1", "k2", "first"), "common-lines")
+    found = lines.join(common, ["k1", "k2"])
     if keep_first:
-        firsts = (found.where("doc_id = first_doc").groupBy("k1", "k2").agg(F.min("line_no").alias("first_line")))
-        found = found.join(firsts, ["k1", "k2"]).where("doc_id <> first_doc or line_no <> first_line")
+        found = found.where(F.struct("doc_id", "line_no") != F.col("first"))
     words = (found.groupBy("doc_id", F.expr(f"line_no div {WORD_BITS}").cast("int").alias("word"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, line_no % {WORD_BITS})")).alias("bits")).withColumn("n", F.bit_count("bits")))
     return words.groupBy("doc_id").agg(
