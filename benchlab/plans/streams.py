@@ -43,7 +43,8 @@ def save_scoring_model(spark: SparkSession, tables_dir: str, path: str | None =
     """Fit the encoding and LR on the seed's training rows and save them as one pipeline."""
     p = prepare(spark, tables_dir)
     run = encode_seed(p, seed)
-    lr = mx.timed_fit(mx.logistic(), run.train).model
+    with run.cached():
+        lr = mx.timed_fit(mx.logistic(), run.train).model
     path = path or scratch_path(spark, "scoring-model")
     PipelineModel(stages=list(run.encoder.stages) + [lr]).write().save(path)
     return path
