@@ -100,3 +100,27 @@ def test_exact_quantiles_distributed_path_matches_in_memory(spark):
     a = {r["g"]: tuple(r[f"q{i}"] for i in range(3)) for r in exact_quantiles(df, ["g"], probs).collect()}
     b = {r["g"]: tuple(r[f"q{i}"] for i in range(3)) for r in exact_quantiles(df, ["g"], probs, min_group=0).collect()}
     assert a == b and a[3] == (7.0, 7.0, 7.0)
+
+
+def test_auc_over_runs_of_sorted_scores_matches_brute_force(spark):
+    # Long runs of one group, ties across batches, a null group and a second, short group in the same batch.
+    rnd = random.Random(13)
+    rows = [(g, i, int(lab), round(rnd.gauss(1.0 if lab else 0.0, 1.0), 2))
+            for g, n in ((1, 700), (None, 300), (2, 40)) for i, lab in enumerate(rnd.random() < 0.4 for _ in range(n))]
+    df = spark.createDataFrame(rows, "run_id long, conn_id long, label int, score double")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        found = ev.roc_auc(df, ["run_id"])
+        got = {r["run_id"]: r["roc_auc"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    for g in (1, None, 2):
+        assert got[g] == pytest.approx(_brute_auc([(lab, s) for r, _, lab, s in rows if r == g]), abs=1e-12)
+
+
+def test_scored_rows_are_dealt_out_before_repeats_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(ev, "TASK_ROWS", 100)
+    rows = spark.range(400).selectExpr("1L AS run_id", "id % 300 AS conn_id", "CAST(id % 300 AS double) AS score").coalesce(1)
+    sizes = ev.distinct_scored(rows).rdd.glom().map(len).collect()
+    assert sum(sizes) == 300 and len(sizes) == 4 and max(sizes) < 150
