@@ -47,3 +47,10 @@ def test_splits_that_fill_the_cluster_are_cached_one_at_a_time(spark):
         assert not second.wait(1)
     assert second.wait(60)
     waiting.join()
+
+
+def test_the_test_side_is_dealt_out_like_the_training_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(modeling, "FIT_ROWS", 100)
+    run = modeling.encode_seed(_prepared(spark, tmp_path), 296)
+    sizes = run.test.rdd.glom().map(len).collect()
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
