@@ -54,3 +54,11 @@ def test_the_test_side_is_dealt_out_like_the_training_side(spark, tmp_path, monk
     run = modeling.encode_seed(_prepared(spark, tmp_path), 296)
     sizes = run.test.rdd.glom().map(len).collect()
     assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+
+
+def test_principal_directions_are_fitted_on_cached_rows(spark, tmp_path, monkeypatch):
+    p, fit, cached = _prepared(spark, tmp_path), modeling._fit_pca, []
+    monkeypatch.setattr(modeling, "prepare", lambda *_: p)
+    monkeypatch.setattr(modeling, "_fit_pca", lambda p, run, k: cached.append(run.train.storageLevel.useMemory) or fit(p, run, k))
+    assert modeling.projected_rows(spark, "", k=1).count() == 400
+    assert cached == [True]
