@@ -2,6 +2,7 @@
 
 import threading
 
+from benchlab import session
 from benchlab.functions.splits import split_side
 from benchlab.operators.features import EncodingSpec
 from benchlab.operators.models import cached_rows
@@ -56,6 +57,15 @@ def test_the_test_side_is_dealt_out_like_the_training_side(spark, tmp_path, monk
     assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
 
 
+def test_small_files_with_many_rows_keep_their_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TARGET_PARTITION_ROWS", 100)
+    rows = spark.range(400).repartition(4)
+    monkeypatch.setattr(session, "scratch_path", lambda _, name: f"{tmp_path}/{name}")
+    assert session.materialize(spark, rows, "many").rdd.getNumPartitions() == 4
+    monkeypatch.setattr(session, "TARGET_PARTITION_ROWS", 1000)
+    assert session.materialize(spark, rows, "few").rdd.getNumPartitions() == 1
+
+
 def test_principal_directions_are_fitted_on_cached_rows(spark, tmp_path, monkeypatch):
     p, fit, cached = _prepared(spark, tmp_path), modeling._fit_pca, []
     monkeypatch.setattr(modeling, "prepare", lambda *_: p)
