@@ -121,6 +121,6 @@ def test_auc_over_runs_of_sorted_scores_matches_brute_force(spark):
 
 def test_scored_rows_are_dealt_out_before_repeats_are_dropped(spark, monkeypatch):
     monkeypatch.setattr(ev, "TASK_ROWS", 100)
-    rows = spark.range(400).selectExpr("1L AS run_id", "id % 300 AS conn_id", "CAST(id % 300 AS double) AS score").coalesce(1)
+    rows = spark.range(400).selectExpr("id % 300 % 2 AS run_id", "id % 300 AS conn_id", "CAST(id % 300 AS double) AS score").coalesce(1)
     sizes = ev.distinct_scored(rows).rdd.glom().map(len).collect()
     assert sum(sizes) == 300 and len(sizes) == 4 and max(sizes) < 150
