@@ -124,3 +124,24 @@ def test_scored_rows_are_dealt_out_before_repeats_are_dropped(spark, monkeypatch
     rows = spark.range(400).selectExpr("id % 300 % 2 AS run_id", "id % 300 AS conn_id", "CAST(id % 300 AS double) AS score").coalesce(1)
     sizes = ev.distinct_scored(rows).rdd.glom().map(len).collect()
     assert sum(sizes) == 300 and len(sizes) == 4 and max(sizes) < 150
+
+
+def test_auc_sorts_more_rows_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ev, "TASK_ROWS", 100)
+    df = spark.range(2000).selectExpr("id % 2 AS run_id", "CAST(id % 3 = 0 AS int) AS label", "id / 7.0D AS score")
+    read = df.repartition(4)
+    runs = ev._sorted_runs(ev._score_counts(read, ["run_id"], "score", "label"), ["run_id"])
+    # One row per task and run of scores, however few shuffle partitions the session has.
+    assert runs.rdd.getNumPartitions() == 20 and runs.count() >= 20
+
+
+def test_equal_scores_of_several_batches_are_ties(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rows = [(1, i % 2, float(i % 4 // 2) * (-1.0 if i % 3 else 1.0)) for i in range(40)]
+        df = spark.createDataFrame(rows, "run_id bigint, label int, score double").repartition(3)
+        got = ev.roc_auc(df, ["run_id"]).first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert (got["n_pos"], got["n_neg"]) == (20, 20)
+    assert got["roc_auc"] == pytest.approx(_brute_auc([(lab, s) for _, lab, s in rows]), abs=1e-12)
