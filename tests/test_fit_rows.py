@@ -6,7 +6,7 @@ from benchlab import session
 from benchlab.functions.splits import split_side
 from benchlab.operators.features import EncodingSpec
 from benchlab.operators.models import cached_rows
-from benchlab.plans import modeling
+from benchlab.plans import experiments, modeling
 
 
 def _prepared(spark, folder, n=400):
@@ -72,3 +72,32 @@ def test_principal_directions_are_fitted_on_cached_rows(spark, tmp_path, monkeyp
     monkeypatch.setattr(modeling, "_fit_pca", lambda p, run, k: cached.append(run.train.storageLevel.useMemory) or fit(p, run, k))
     assert modeling.projected_rows(spark, "", k=1).count() == 400
     assert cached == [True]
+
+
+def _with_services(spark, folder):
+    """Rows with nulls and a service of a single connection, which some splits only have in their test side."""
+    path = f"{folder}/services"
+    spark.range(200).selectExpr(
+        "id AS conn_id", "id % 7 AS size", "CASE WHEN id = 7 THEN 'rare' WHEN id % 11 > 0 THEN concat('s', id % 3) END AS service",
+        "CAST(id % 2 AS int) AS label", "id % 50 > 0 AS complete").coalesce(1).write.parquet(path)
+    return modeling.Prepared(None, EncodingSpec(("size", "service"), ("service",), ("service",)), spark.read.parquet(path))
+
+
+def test_rows_encoded_for_all_splits_equal_those_of_each_split(spark, tmp_path):
+    p, seeds = _with_services(spark, tmp_path), (1, 2, 3, 4, 5, 6, 7, 8)
+    held_out = [s for s in seeds if p.base.where("conn_id = 7").where(~p.in_train(s)).count()]
+    assert 0 < len(held_out) < len(seeds)
+    with modeling.encoded_splits(p, seeds) as runs:
+        for seed in (held_out[0], next(s for s in seeds if s not in held_out)):
+            alone, run = modeling.encode_seed(p, seed, "complete"), runs[seed]
+            assert run.layout(p.spec) == alone.layout(p.spec)
+            for got, expected in ((run.train, alone.train), (run.test, alone.test)):
+                assert {r.conn_id: [r.features[i] for i in run.places] for r in got.collect()} == {
+                    r.conn_id: r.features.toArray().tolist() for r in expected.collect()}
+
+
+def test_all_splits_share_one_encoding(spark, tmp_path, monkeypatch):
+    p, fitted, pipeline = _with_services(spark, tmp_path), [], modeling.fx.encoding_pipeline
+    monkeypatch.setattr(modeling.fx, "encoding_pipeline", lambda spec: fitted.append(spec) or pipeline(spec))
+    experiments.repeated_holdout_on(spark, p, f"{tmp_path}/out", 1, 3)
+    assert len(fitted) == 1
