@@ -5,7 +5,7 @@ import threading
 from benchlab import session
 from benchlab.functions.splits import split_side
 from benchlab.operators.features import EncodingSpec
-from benchlab.operators.models import cached_rows
+from benchlab.operators.models import SHARED_PARTITIONS, cached_rows, timed_fit
 from benchlab.plans import experiments, modeling
 
 
@@ -50,6 +50,34 @@ def test_splits_that_fill_the_cluster_are_cached_one_at_a_time(spark):
     waiting.join()
 
 
+class _Meeting:
+    """An estimator whose fit waits for another one to begin."""
+
+    def __init__(self, parties, patience):
+        self.barrier = threading.Barrier(parties, timeout=patience)
+
+    def fit(self, data):
+        try:
+            self.barrier.wait()
+            return "met"
+        except threading.BrokenBarrierError:
+            return "alone"
+
+
+def test_two_fits_that_fill_the_cluster_share_it(spark):
+    rows = spark.range(100).repartition(spark.sparkContext.defaultParallelism)
+    meeting = _Meeting(2, 20)
+    found = modeling.in_parallel(lambda _: timed_fit(meeting, rows).model, range(2), 2)
+    assert found == ["met", "met"]
+
+
+def test_a_fit_that_needs_most_of_the_memory_runs_alone(spark):
+    rows = spark.range(100).repartition(SHARED_PARTITIONS * spark.sparkContext.defaultParallelism + 1)
+    meeting = _Meeting(2, 1)
+    found = modeling.in_parallel(lambda _: timed_fit(meeting, rows).model, range(2), 2)
+    assert found == ["alone", "alone"]
+
+
 def test_the_test_side_is_dealt_out_like_the_training_side(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(modeling, "FIT_ROWS", 100)
     run = modeling.encode_seed(_prepared(spark, tmp_path), 296)
